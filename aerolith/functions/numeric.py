@@ -35,7 +35,9 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
 
 def fixed2(c: Column | str) -> Column:
     """Text with exactly two decimals of the half-even rounded value; ``nan`` for null."""
-    return F.coalesce(F.format_string("%.2f", round_half_even(c, 2)), F.lit("nan"))
+    x = _c(c)
+    # format_string renders a null as text, so nulls are handled first.
+    return F.when(x.isNull(), F.lit("nan")).otherwise(F.format_string("%.2f", round_half_even(x, 2)))
 
 
 _BIG = 1e30
