@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from aerolith.jobs.common import enforce, load, report_round
 from aerolith.operators import kpis
 from aerolith.operators.dedupe import dedupe_exact, disambiguate_keys
-from aerolith.operators.stats import outlier_flag
 from aerolith.plans import audited as plan
 from aerolith.functions.text import recode_flagged
 from aerolith.session import resolve_salt
@@ -210,13 +209,6 @@ def describe_amount(spark: SparkSession, root: str) -> DataFrame:
                         STAT_COLUMNS)
 
 
-def rescore_outliers(flights: DataFrame, k: float) -> DataFrame:
-    """Re-flag outliers with another deviation multiple."""
-    return flights.withColumn("duration_anomaly_flag",
-                              outlier_flag("duration_hours", "route_mean_hours",
-                                           "route_std_hours", k))
-
-
 # ------------------------------------------------------------ whole profile
 
 CLEAN_BUNDLE = ["fact_flights", "dim_bookings", "fact_payments", "dim_passengers"]
