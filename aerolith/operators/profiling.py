@@ -102,15 +102,22 @@ def orphan_records(tables: Mapping[str, DataFrame]) -> DataFrame:
         for c, cc, p, pc, key in ORPHAN_RELATIONS])
 
 
-def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts (relative standard deviation ``rsd``) and
-    exact null counts per column, one pass per table."""
+def approx_distinct_profile(tables: Mapping[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Approximate distinct counts (HLL sketches with ``2^lg_k`` buckets,
+    about 0.8% relative error at the default) and exact null counts per
+    column, one pass per table.
+
+    Sketches are mergeable, so partial results combine map-side. Values are
+    fed as text with a fixed one-character prefix, because the sketch skips
+    empty strings.
+    """
     parts = []
     for name, df in tables.items():
         cols = data_columns(df)
         aggs = []
         for c in cols:
-            aggs += [F.approx_count_distinct(c, rsd).alias(f"d_{c}"),
+            value = F.concat(F.lit("v"), F.col(c).cast("string"))
+            aggs += [F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(f"d_{c}"),
                      F.count_if(F.col(c).isNull()).alias(f"n_{c}")]
         one = df.agg(*aggs)
         parts.append(one.select(F.explode(F.array(*[
