@@ -15,7 +15,7 @@ from aerolith.operators import kpis
 from aerolith.operators.dedupe import dedupe_exact, disambiguate_keys
 from aerolith.plans import audited as plan
 from aerolith.functions.text import recode_flagged
-from aerolith.session import resolve_salt
+from aerolith.session import resolve_salt, shared_dir
 from aerolith.sources.tables import ORD
 
 STAT_COLUMNS = ["route_mean_hours", "route_std_hours", "avg_duration_hours", "avg_amount",
@@ -23,12 +23,21 @@ STAT_COLUMNS = ["route_mean_hours", "route_std_hours", "avg_duration_hours", "av
 
 
 def _guarded_flights(spark: SparkSession, root: str, strict: bool = False) -> plan.FlightAudit:
+    """Audited flights, computed once and checkpointed to the shared folder.
+
+    Later branches (the published table, the invariant check, logs, KPIs)
+    read the checkpoint instead of recomputing the cleaning from the raw
+    scan, and a lost executor does not send the job back to the raw input.
+    """
+    shared_dir(spark)
     audit = plan.audit_flights(load(spark, root, "flights"), strict=strict)
-    violations = plan.check_flight_invariants(audit.clean).agg(F.sum("violations").alias("_bad"))
-    guarded = enforce(audit.clean, violations,
+    scored = audit.scored.checkpoint(eager=True)
+    clean = scored.select(*audit.clean.columns)
+    violations = plan.check_flight_invariants(clean).agg(F.sum("violations").alias("_bad"))
+    guarded = enforce(clean, violations,
                       "audited flights violate published invariants (duplicate id or negative duration)")
     return plan.FlightAudit(dropped=audit.dropped, renamed=audit.renamed,
-                            repaired=audit.repaired, clean=guarded)
+                            repaired=audit.repaired, clean=guarded, scored=scored)
 
 
 def audited_flight_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +78,9 @@ def passenger_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_log_frame(spark: SparkSession, root: str) -> DataFrame:
     salt = resolve_salt(spark)
-    flights = plan.audit_flights(load(spark, root, "flights"))
+    flights = _guarded_flights(spark, root)
     return plan.union_logs([
-        plan.flight_log(flights),
+        plan.flight_log_from(flights.scored, flights.dropped),
         plan.booking_log(plan.audit_bookings(load(spark, root, "bookings"), salt)),
         plan.payment_log(plan.audit_payments(load(spark, root, "payments"))),
         plan.audit_passengers(load(spark, root, "passengers"), salt).log,
@@ -107,7 +116,9 @@ def kpi_duration_by_airline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_route_traffic(spark: SparkSession, root: str) -> DataFrame:
-    return report_round(kpis.kpi_route_traffic(audited_flight_frame(spark, root)), STAT_COLUMNS)
+    traffic = kpis.order_kpi(kpis.kpi_route_traffic(audited_flight_frame(spark, root)),
+                             "flight_count", "route")
+    return report_round(traffic, STAT_COLUMNS)
 
 
 def kpi_airline_distribution(spark: SparkSession, root: str) -> DataFrame:

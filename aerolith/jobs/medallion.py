@@ -157,8 +157,7 @@ def gold_kpi_route_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_kpi_airline_flights(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.gold_airline_flights(gold_dim_flight(spark, root)).orderBy(
-        F.desc("total_flights_operated"), "airline")
+    return kpis.gold_airline_flights(gold_dim_flight(spark, root))
 
 
 def gold_kpi_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:

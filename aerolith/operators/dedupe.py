@@ -104,6 +104,16 @@ def disambiguate_keys(df: DataFrame, key: str, suffix: str = "-DUP",
 def dedupe_exact(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop rows identical in every data column to an earlier row (nulls equal).
 
-    Returns ``(kept, dropped)``; a row seen three times gives two dropped rows.
+    Returns ``(kept, dropped)``. One aggregate over all data columns gives
+    each distinct row its first ordinal and its number of copies; since
+    dropped rows are exact copies, they are regenerated from that aggregate
+    (``copies - 1`` rows each) without joining back. A row seen three times
+    gives two dropped rows. Dropped rows carry no ordinal.
     """
-    return split_first(df, None)
+    cols = data_columns(df)
+    groups = df.groupBy(*cols).agg(F.min(ORD).alias(ORD), F.count(F.lit(1)).alias("_copies"))
+    kept = groups.select(*cols, ORD)
+    dropped = (groups.filter(F.col("_copies") > 1)
+               .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
+               .drop("_copy"))
+    return kept, dropped

@@ -12,6 +12,12 @@ OVERALL_LABELS = ["Average Flight Duration (hrs)", "Median Flight Duration (hrs)
                   "Min Duration (hrs)", "Max Duration (hrs)", "Overnight Flights", "Total Flights"]
 
 
+def order_kpi(df: DataFrame, measure: str, *keys: str) -> DataFrame:
+    """Largest ``measure`` first, ties broken by the keys (a sort over the
+    small aggregated result)."""
+    return df.orderBy(F.desc(measure), *[F.asc(k) for k in keys])
+
+
 def _metric_rows(one_row: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """Turn a one-row frame into ``metric, value`` rows (value as double)."""
     structs = [F.struct(F.lit(label).alias("metric"), F.col(col).cast("double").alias("value"))
@@ -35,9 +41,9 @@ def kpi_overall_duration(flights: DataFrame) -> DataFrame:
 
 def kpi_duration_by_airline(flights: DataFrame) -> DataFrame:
     """Mean duration and count of timed flights per airline."""
-    return (flights.filter(F.col("airline").isNotNull()).groupBy("airline")
-            .agg(F.avg("duration_hours").alias("avg_duration_hours"),
-                 F.count("duration_hours").alias("flight_count")))
+    return order_kpi(flights.filter(F.col("airline").isNotNull()).groupBy("airline")
+                     .agg(F.avg("duration_hours").alias("avg_duration_hours"),
+                          F.count("duration_hours").alias("flight_count")), "flight_count", "airline")
 
 
 def kpi_route_traffic(flights: DataFrame) -> DataFrame:
@@ -71,12 +77,13 @@ def kpi_airline_distribution(flights: DataFrame) -> DataFrame:
 
 def kpi_anomalies_summary(log: DataFrame) -> DataFrame:
     """Log rows per issue code."""
-    return log.groupBy("issue").agg(F.count(F.lit(1)).alias("count"))
+    return order_kpi(log.groupBy("issue").agg(F.count(F.lit(1)).alias("count")), "count", "issue")
 
 
 def kpi_booking_status(bookings: DataFrame) -> DataFrame:
     """Bookings per (recoded) status."""
-    return bookings.groupBy("status").agg(F.count(F.lit(1)).alias("booking_count"))
+    return order_kpi(bookings.groupBy("status").agg(F.count(F.lit(1)).alias("booking_count")),
+                     "booking_count", "status")
 
 
 def kpi_revenue_by_method(payments: DataFrame) -> DataFrame:
@@ -152,8 +159,9 @@ def gold_route_bookings(fact_bookings: DataFrame) -> DataFrame:
 
 
 def gold_airline_flights(dim_flight: DataFrame) -> DataFrame:
-    return (dim_flight.filter(F.col("airline").isNotNull()).groupBy("airline")
-            .agg(F.count(F.lit(1)).alias("total_flights_operated")))
+    return order_kpi(dim_flight.filter(F.col("airline").isNotNull()).groupBy("airline")
+                     .agg(F.count(F.lit(1)).alias("total_flights_operated")),
+                     "total_flights_operated", "airline")
 
 
 def gold_cancellation_rate(fact_bookings: DataFrame) -> DataFrame:

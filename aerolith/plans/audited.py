@@ -108,18 +108,7 @@ def audit_flights(raw: DataFrame, strict: bool = False) -> FlightAudit:
 
 def flight_log(audit: FlightAudit) -> DataFrame:
     """Log rows of the flight rules: copies, renames, missing airlines, repairs."""
-    renamed = audit.renamed
-    return union_logs([
-        log_rows(audit.dropped, "flights", "flight_id", "exact_duplicate_row_dropped"),
-        log_rows(renamed.filter(F.col("_original_id") != F.col("flight_id")), "flights",
-                 "_original_id", "flight_id_collision_disambiguated",
-                 F.concat(F.lit("reassigned -> "), F.col("flight_id"))),
-        log_rows(audit.repaired.filter("airline_reported_missing"), "flights", "flight_id",
-                 "airline_missing_or_unknown"),
-        log_rows(audit.repaired.filter("_repaired"), "flights", "flight_id",
-                 "corrupted_arrival_date_corrected",
-                 F.concat(F.lit("duration_hours="), fixed2("duration_hours"))),
-    ])
+    return flight_log_from(audit.scored, audit.dropped)
 
 
 def flight_log_from(scored: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "aerolith",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Checkpoint files of a finished job are removed once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Hides the privacy salt in plans and logs.
         "spark.sql.redaction.string.regex": "(?i)salt|secret|password|token",
     }
