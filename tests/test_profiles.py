@@ -33,3 +33,46 @@ def test_approx_quantiles_rank_error(spark):
 
 def profiling_rows(spark, root):
     return [(r[0], r[1]) for r in audited.approx_duration_quantiles(spark, root).collect()]
+
+
+def test_exposure_matches_brute_force(spark):
+    import ahocorasick
+
+    from aerolith.operators.exposure import exposing_values
+
+    # Made-up cells and personal values for the test, with shared prefixes and overlaps.
+    raw = ["+99-71234", "+99-75555", "abcde", "bcdef", "zzzzzz", "@example.com", "12345"]
+    cells = ["xx+99-71234yy", "+99-7", "abcdef", "ABCDE", "zzzzzzz", "m***a@example.com",
+             "0123456", "+99-75554", None, "bcdefabcde"]
+    cdf = spark.createDataFrame([(c,) for c in cells], "value string")
+    rdf = spark.createDataFrame([(r,) for r in raw], "raw string")
+    got = sorted(r[0] for r in exposing_values(cdf, rdf).collect())
+    automaton = ahocorasick.Automaton()
+    for r in raw:
+        automaton.add_word(r, r)
+    automaton.make_automaton()
+    expected = sorted(c for c in cells if c is not None and any(True for _ in automaton.iter(c)))
+    assert got == expected
+
+
+def test_exposure_report_on_tables(spark):
+    import ahocorasick
+
+    root = f"{DATA_DIR}/sf0.001"
+    report = {(r[0], r[1]): r[2] for r in profiling.pii_exposure_check(spark, root).collect()}
+    raw = set()
+    for table, cols in profiling.PERSONAL_COLUMNS.items():
+        df = spark.read.parquet(f"{root}/{table}.parquet")
+        for row in df.select(*cols).collect():
+            raw.update(v for v in row if v is not None and len(v.strip()) >= 5)
+    automaton = ahocorasick.Automaton()
+    for r in raw:
+        automaton.add_word(r, r)
+    automaton.make_automaton()
+    outputs = {"dim_passengers": audited.audited_passengers(spark, root),
+               "passenger_id_conflicts": audited.passenger_id_conflicts(spark, root)}
+    for name, df in outputs.items():
+        for col in [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]:
+            values = [r[0] for r in df.select(col).collect()]
+            exposed = sum(1 for v in values if v is not None and any(True for _ in automaton.iter(v)))
+            assert report[(name, col)] == exposed, (name, col)
