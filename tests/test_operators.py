@@ -53,7 +53,7 @@ def test_exact_dedupe_keeps_first_and_logs_copies(spark):
     rows = [("A", "x", 1), ("A", "x", 2), ("A", "y", 3), (None, None, 4), (None, None, 5)]
     kept, dropped = dedupe.dedupe_exact(frame(spark, rows))
     assert sorted(r[ORD] for r in kept.collect()) == [1, 3, 4]
-    assert sorted(r[ORD] for r in dropped.collect()) == [2, 5]
+    assert sorted(map(tuple, dropped.collect()), key=str) == [("A", "x"), (None, None)]
     renamed = dedupe.disambiguate_keys(kept, "k").orderBy(ORD)
     assert [r["k"] for r in renamed.collect()] == ["A-DUP1", "A-DUP2", None]
 
