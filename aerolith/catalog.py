@@ -67,6 +67,8 @@ JOBS: dict[str, Job] = {
     "booking_paid_totals": reports.booking_paid_totals,
     "profile_disagreement_flights": reports.profile_disagreement_flights,
     "route_matrix": reports.route_matrix,
+    "kpi_monthly_traffic": reports.kpi_monthly_traffic,
+    "passenger_booking_summary": reports.passenger_booking_summary,
     # profiling and checks
     "validate_input_schemas": profiling.validate_input_schemas,
     "table_shapes": profiling.table_shapes,

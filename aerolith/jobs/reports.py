@@ -126,3 +126,49 @@ def route_matrix(spark: SparkSession, root: str, measure: str = "flight_count")
     (``spark.sql.pivotMaxValues``)."""
     traffic = kpis.kpi_route_traffic(audited_jobs.audited_flight_frame(spark, root))
     return traffic.groupBy("source").pivot("destination").agg(F.first(measure)).orderBy("source")
+
+
+def kpi_monthly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per departure month over the audited flights: flights, timed
+    flights, mean duration, overnight flights and duration outliers. Flights
+    without a departure time have no month and are left out."""
+    flights = audited_jobs.audited_flight_frame(spark, root)
+    month = F.date_format("departure_time", "yyyy-MM")
+    out = (flights.filter(F.col("departure_time").isNotNull()).groupBy(month.alias("month"))
+           .agg(F.count(F.lit(1)).alias("flights"), F.count("duration_hours").alias("timed_flights"),
+                F.avg("duration_hours").alias("avg_duration_hours"),
+                F.count_if(F.col("is_overnight")).alias("overnight_flights"),
+                F.count_if(F.col("duration_anomaly_flag")).alias("outliers")))
+    return report_round(out.orderBy("month"), ["avg_duration_hours"])
+
+
+def passenger_booking_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per audited passenger: booking rows under the id, cancelled ones, and
+    the valid payments of the distinct bookings made under the id.
+
+    Booking ids are paired with passengers first (distinct pairs), so a
+    repeated booking row does not count its payments twice; payments are
+    summed per booking before the join, and per-passenger totals are
+    combined map-side, which keeps a group-booking account holding a large
+    share of all bookings spread over many tasks.
+    """
+    from aerolith.jobs.common import load
+    from aerolith.plans import audited as audited_plan
+
+    passengers = audited_jobs.audited_passengers(spark, root).select("passenger_id")
+    bookings = load(spark, root, "bookings")
+    counts = (bookings.filter(F.col("passenger_id").isNotNull()).groupBy("passenger_id")
+              .agg(F.count(F.lit(1)).alias("bookings"),
+                   F.count_if(F.col("status") == "CANCELLED").alias("cancelled_bookings")))
+    pairs = (bookings.filter(F.col("passenger_id").isNotNull() & F.col("booking_id").isNotNull())
+             .select("passenger_id", "booking_id").distinct())
+    paid = (audited_plan.audit_payments(load(spark, root, "payments"))
+            .filter(F.col("amount").isNotNull() & F.col("booking_id").isNotNull())
+            .groupBy("booking_id").agg(*money_parts("amount")))
+    revenue = (pairs.join(paid, "booking_id").groupBy("passenger_id")
+               .agg(F.sum("_dec").alias("_dec"), F.sum("_ext").alias("_ext")))
+    return (passengers.join(counts, "passenger_id", "left").join(revenue, "passenger_id", "left")
+            .select("passenger_id",
+                    F.coalesce(F.col("bookings"), F.lit(0)).cast("long").alias("bookings"),
+                    F.coalesce(F.col("cancelled_bookings"), F.lit(0)).cast("long").alias("cancelled_bookings"),
+                    money_parts_total().alias("paid_amount")))
