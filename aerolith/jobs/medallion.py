@@ -15,7 +15,7 @@ from aerolith.operators import kpis
 from aerolith.plans import medallion as plan
 from aerolith.session import run_dir
 from aerolith.sources.layers import read_layer, write_layer
-from aerolith.sources.tables import ORD, data_columns
+from aerolith.sources.tables import data_columns
 
 SILVER = {"flights": plan.silver_flights, "bookings": plan.silver_bookings,
           "payments": plan.silver_payments, "passengers": plan.silver_passengers}
@@ -179,8 +179,3 @@ def airline_variants(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"))
     return counts.select("raw_airline", plan.normalize_category("raw_airline").alias("airline"),
                          "row_count")
-
-
-def silver_with_order(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Silver rows including ``_ord``, for jobs that need source order."""
-    return silver(spark, root, table).select(*data_columns(silver(spark, root, table)), ORD)

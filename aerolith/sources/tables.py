@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -60,27 +60,45 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = True)
     return with_source_order(df) if ordered else df
 
 
+def _spellings(path: str) -> list[str]:
+    """The ways a file path may be spelled by Spark (``file:///x`` or ``file:/x``)."""
+    out = [path]
+    if path.startswith("file:///"):
+        out.append("file:/" + path[len("file:///"):])
+    elif path.startswith("file:/") and not path.startswith("file://"):
+        out.append("file:///" + path[len("file:/"):])
+    return out
+
+
 def with_source_order(df: DataFrame) -> DataFrame:
     """Attach ``_ord`` (file position, then row index) to a fresh file scan."""
-    files = sorted(_path_key(p) for p in df.inputFiles())
-    path_col = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME.pattern, "")
+    listed = df.inputFiles()
+    order = {k: i for i, k in enumerate(sorted({_path_key(p) for p in listed}))}
     row_col = F.col("_metadata.row_index")
-    if len(files) <= 1:
-        ordinal = row_col
-    elif len(files) <= MAP_LIMIT:
-        lookup = F.create_map(*[x for i, p in enumerate(files) for x in (F.lit(p), F.lit(i))])
-        ordinal = F.shiftleft(F.element_at(lookup, path_col).cast("long"), ROW_BITS) + row_col
-    else:
-        # Very many files: a broadcast join of the file list, whose size is
-        # bounded by the listing the driver already holds.
-        spark = df.sparkSession
-        index = spark.createDataFrame(list(enumerate(files)), "file_idx long, _path string")
-        scanned = df.withColumn("_path", path_col).withColumn("_row", row_col)
-        joined = scanned.join(F.broadcast(index), "_path")
-        return joined.withColumn(
-            ORD, F.shiftleft(F.col("file_idx"), ROW_BITS) + F.col("_row")
-        ).drop("_path", "_row", "file_idx")
-    return df.withColumn(ORD, ordinal.cast("long"))
+    if len(order) <= 1:
+        return df.withColumn(ORD, row_col.cast("long"))
+    if len(order) <= MAP_LIMIT:
+        entries = {}
+        for p in listed:
+            for spelling in _spellings(p):
+                entries[spelling] = order[_path_key(p)]
+        by_path = F.create_map(*[x for k, v in entries.items() for x in (F.lit(k), F.lit(v))])
+        by_key = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
+        raw_path = F.col("_metadata.file_path")
+        # The direct lookup normally hits; the normalised key is the fallback.
+        file_idx = F.coalesce(F.element_at(by_path, raw_path),
+                              F.element_at(by_key, F.regexp_replace(raw_path, _SCHEME.pattern, "")))
+        return df.withColumn(ORD, (F.shiftleft(file_idx.cast("long"), ROW_BITS) + row_col).cast("long"))
+    # Very many files: a broadcast join of the file list, whose size is
+    # bounded by the listing the driver already holds.
+    spark = df.sparkSession
+    index = spark.createDataFrame(list(order.items()), "_path string, file_idx long")
+    path_col = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME.pattern, "")
+    scanned = df.withColumn("_path", path_col).withColumn("_row", row_col)
+    joined = scanned.join(F.broadcast(index), "_path")
+    return joined.withColumn(
+        ORD, F.shiftleft(F.col("file_idx"), ROW_BITS) + F.col("_row")
+    ).drop("_path", "_row", "file_idx")
 
 
 def data_columns(df: DataFrame) -> list[str]:
@@ -107,6 +125,3 @@ def require_columns(df: DataFrame, table: str) -> DataFrame:
         raise ValueError(f"table {table!r} lacks required columns: {', '.join(missing)}")
     return df
 
-
-def ord_col() -> Column:
-    return F.col(ORD)

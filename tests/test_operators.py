@@ -5,7 +5,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from aerolith.operators import dedupe, stats
 from aerolith.sources.tables import ORD
