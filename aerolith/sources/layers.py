@@ -4,6 +4,7 @@ audit files as CSV with a header."""
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -13,13 +14,30 @@ def layer_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def write_layer(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> None:
-    """Write each table to ``root/<name>``, replacing earlier output."""
-    for name, df in tables.items():
-        writer = df.write.mode("overwrite")
-        if fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"')
-        writer.format(fmt).save(layer_path(root, name))
+def _write_one(df: DataFrame, path: str, fmt: str) -> None:
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer = writer.option("header", True).option("escape", '"')
+    writer.format(fmt).save(path)
+
+
+def write_layer(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet",
+                parallel: int = 4) -> None:
+    """Write each table to ``root/<name>``, replacing earlier output.
+
+    Independent tables are written as concurrent Spark jobs (up to
+    ``parallel`` at a time), so small tables do not leave the cluster idle
+    while they run one after another. Any failure is raised.
+    """
+    items = list(tables.items())
+    if parallel <= 1 or len(items) <= 1:
+        for name, df in items:
+            _write_one(df, layer_path(root, name), fmt)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        futures = [pool.submit(_write_one, df, layer_path(root, name), fmt) for name, df in items]
+        for f in futures:
+            f.result()
 
 
 def read_layer(spark: SparkSession, root: str, tables: Iterable[str],
