@@ -1,4 +1,7 @@
-"""Edge cases of the column rules, with expected values worked out by hand."""
+"""Edge cases of the column rules, with expected values worked out by hand.
+
+All emails, phones, passports and ids below are made up for the tests.
+"""
 
 from conftest import one_column
 
