@@ -11,14 +11,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partitions so each holds about ``target`` bytes of input."""
+    return max(1, -(-input_bytes // target))
+
+
 def build_session(master: str | None = None, app_name: str = "aerolith",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
     Adaptive query execution re-plans joins and coalesces shuffle partitions
     at run time; skew-join splitting handles hot keys such as the group
     booking account. The web UI stays off.
+
+    Give ``input_bytes`` (the size of the raw tables) on a cluster: the
+    initial shuffle partition count is then sized for about 128 MB of input
+    each, and adaptive execution coalesces small ones, so a 100 TB run does
+    not squeeze its shuffles into the default 200 partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +51,9 @@ def build_session(master: str | None = None, app_name: str = "aerolith",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    elif input_bytes:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(TARGET_PARTITION_BYTES)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
