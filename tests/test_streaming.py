@@ -20,10 +20,16 @@ def _split(table: str, parts: int, folder: str) -> list[str]:
         path = f"{folder}/{table}.parquet/part-{i:03d}.parquet"
         paths.append(path)
         os.makedirs(os.path.dirname(path), exist_ok=True)
-        pq.write_table(data.slice(i * step, step), path + ".pending")
+        pq.write_table(data.slice(i * step, step), _pending(path))
     return paths
 
 
+def _pending(path: str) -> str:
+    """A hidden name in the same folder; file listings skip names starting with a dot."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/.{name}.pending"
+
+
 def _expected(name: str) -> list:
     con = duckdb.connect()
     con.execute(f"CREATE VIEW payments AS SELECT * FROM read_parquet('{DATA_DIR}/sf0.001/payments.parquet')")
@@ -33,7 +39,7 @@ def _expected(name: str) -> list:
 
 
 def _release(path: str) -> None:
-    os.rename(path + ".pending", path)
+    os.rename(_pending(path), path)
 
 
 def test_revenue_stream_resumes_without_double_counting(spark):
@@ -67,3 +73,42 @@ def test_status_stream_and_incremental_merge(spark):
     expected = sorted(map(tuple, con.execute(sql_files.load("silver_incremental_merge")).fetchall()),
                       key=lambda r: str(r))
     assert sorted(map(tuple, merged.collect()), key=lambda r: str(r)) == expected
+
+
+def test_bronze_stream_resumes(spark):
+    folder = tempfile.mkdtemp(prefix="aerolith-test-")
+    pending = []
+    for table in ["flights_text", "bookings", "payments", "passengers"]:
+        pending += _split(table, 2, folder)
+    for path in pending[::2]:
+        _release(path)
+    out = f"{folder}/out"
+    streaming.stream_bronze_ingest(spark, folder, out, files_per_batch=1).collect()
+    for path in pending[1::2]:
+        _release(path)
+    got = sorted(map(tuple, streaming.stream_bronze_ingest(spark, folder, out, 1).collect()))
+    con = duckdb.connect()
+    for t in ["flights_text", "bookings", "payments", "passengers"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{DATA_DIR}/sf0.001/{t}.parquet')")
+    assert got == sorted(map(tuple, con.execute(sql_files.load("stream_bronze_ingest")).fetchall()))
+
+
+def test_replayed_epoch_is_idempotent(spark):
+    from pyspark.sql import functions as F
+
+    from aerolith.streaming.first_seen import first_seen_batch, read_epochs
+
+    state = tempfile.mkdtemp(prefix="aerolith-test-") + "/state"
+    rows = [("k1", "a", 0), ("k1", "b", 1), ("k2", "c", 2), (None, "n", 3)]
+    batch = spark.createDataFrame(rows, "key string, v string, r long").withColumn(
+        "_ord", F.struct(F.lit("f").alias("file"), F.col("r").alias("row"))).drop("r")
+    first_seen_batch(batch, 0, "key", ["v"], state)
+    first_seen_batch(batch, 0, "key", ["v"], state)  # a replay after a crash
+    stored = sorted(map(tuple, read_epochs(spark, state).select("key", "v").collect()), key=str)
+    assert stored == [("k1", "a"), ("k2", "c"), (None, "n")]
+    later = spark.createDataFrame([("k1", "z", 0), ("k3", "d", 1), (None, "m", 2)],
+                                  "key string, v string, r long").withColumn(
+        "_ord", F.struct(F.lit("g").alias("file"), F.col("r").alias("row"))).drop("r")
+    first_seen_batch(later, 1, "key", ["v"], state)
+    stored = sorted(map(tuple, read_epochs(spark, state).select("key", "v").collect()), key=str)
+    assert stored == [("k1", "a"), ("k2", "c"), ("k3", "d"), (None, "n")]
