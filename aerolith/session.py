@@ -62,22 +62,28 @@ def build_session(master: str | None = None, app_name: str = "aerolith",
     return spark
 
 
+LOCAL_DIR_CONF = "spark.aerolith.localSharedDir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``. Only a local-mode session without the
-    setting gets a fresh folder of its own; a cluster must name one.
+    setting gets a fresh folder of its own (remembered for the session); a
+    cluster must name one.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not path:
+        path = spark.conf.get(LOCAL_DIR_CONF, None)
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
         path = tempfile.mkdtemp(prefix="aerolith-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.conf.set(LOCAL_DIR_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
