@@ -3,7 +3,7 @@
 import tempfile
 
 from aerolith.__main__ import main
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 
 
 def test_cli_writes_result(spark):

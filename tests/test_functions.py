@@ -3,7 +3,7 @@
 All emails, phones, passports and ids below are made up for the tests.
 """
 
-from conftest import one_column
+from helpers import one_column
 
 from aerolith.functions import numeric, privacy, temporal, text
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolith.jobs import audited, medallion
 from aerolith.plans import audited as audited_plan
 from aerolith.sources.layers import read_audit_csv, read_layer
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 
 
 def test_medallion_rerun_gives_same_tables(spark):

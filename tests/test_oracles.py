@@ -9,7 +9,7 @@ import pytest
 
 from aerolith.catalog import JOBS
 from aerolith.jobs import sql as sql_files
-from conftest import DATA_DIR, TEST_SALT
+from helpers import DATA_DIR, TEST_SALT
 
 TABLES = ["flights", "flights_text", "bookings", "payments", "passengers"]
 SETS = [s for s in ["sf0.001", "odd"] if os.path.isdir(os.path.join(DATA_DIR, s))]

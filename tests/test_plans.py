@@ -1,7 +1,7 @@
 """Plan checks: work stays in the JVM and scans read only what is needed."""
 
 from aerolith.jobs import audited, medallion, reports
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 
 
 def _plan(df) -> str:

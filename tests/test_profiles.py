@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from aerolith.jobs import audited, profiling
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 
 
 def test_approx_distinct_within_five_percent(spark):

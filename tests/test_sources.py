@@ -9,7 +9,7 @@ import pytest
 
 from aerolith.jobs import medallion
 from aerolith.sources import tables
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 
 
 def _split_copy(table: str, parts: int) -> str:

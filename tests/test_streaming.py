@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from aerolith.jobs import sql as sql_files
 from aerolith.streaming import jobs as streaming
-from conftest import DATA_DIR, TEST_SALT
+from helpers import DATA_DIR, TEST_SALT
 
 
 def _split(table: str, parts: int, folder: str) -> list[str]:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aerolith.jobs import audited, profiling, reports
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 
 
 def test_route_matrix_matches_pivot(spark):
