@@ -17,7 +17,8 @@ def layer_path(root: str, table: str) -> str:
 def _write_one(df: DataFrame, path: str, fmt: str) -> None:
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = (writer.option("header", True).option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     writer.format(fmt).save(path)
 
 
@@ -55,14 +56,22 @@ def read_layer(spark: SparkSession, root: str, tables: Iterable[str],
 
 
 def write_audit_csv(df: DataFrame, path: str) -> None:
-    """Write an audit table as CSV with a header row (quotes escaped by doubling)."""
+    """Write an audit table as CSV with a header row (quotes escaped by doubling).
+
+    Empty text is written as ``""`` and null as nothing, so both survive a
+    round trip through ``read_audit_csv``.
+    """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("emptyValue", "").csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_audit_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path))
+    """Read an audit CSV back exactly: padding kept, ``""`` as empty text and an
+    empty field as null."""
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "\u0000").csv(path))
 
 
 def publish_bundle(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> None:
