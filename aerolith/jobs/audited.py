@@ -15,7 +15,7 @@ from aerolith.operators import kpis
 from aerolith.operators.dedupe import dedupe_exact, disambiguate_keys
 from aerolith.plans import audited as plan
 from aerolith.functions.text import recode_flagged
-from aerolith.session import resolve_salt, shared_dir
+from aerolith.session import remove_own_dir, resolve_salt, shared_dir
 from aerolith.sources.tables import ORD
 
 STAT_COLUMNS = ["route_mean_hours", "route_std_hours", "avg_duration_hours", "avg_amount",
@@ -325,6 +325,8 @@ def audited_end_to_end(spark: SparkSession, root: str, out_root: str | None = No
         "revenue_by_payment_method": kpis.kpi_revenue_by_method(cleaned["fact_payments"]),
     }
     publish_bundle(kpi_tables, f"{out_root}/kpis")
+    # Everything published is written; the staging copy made above is no longer read.
+    remove_own_dir(spark, staging)
     published = {**cleaned, **read_layer(spark, f"{out_root}/kpis", KPI_BUNDLE),
                  "anomaly_log": written_log,
                  "passenger_id_conflicts": read_audit_csv(

@@ -105,3 +105,13 @@ def resolve_salt(spark: SparkSession, salt: str | None = None) -> str:
     if salt is None or salt == "":
         raise ValueError("a non-empty salt is required for hashing personal data")
     return salt
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (any Hadoop
+    file system). Never call it on a path that came from an argument or a
+    setting."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
