@@ -15,7 +15,8 @@ from aerolith.operators import kpis
 from aerolith.operators.dedupe import dedupe_exact, disambiguate_keys
 from aerolith.plans import audited as plan
 from aerolith.functions.text import recode_flagged
-from aerolith.session import remove_own_dir, resolve_salt, shared_dir
+from aerolith.session import remove_own_dir, resolve_salt, run_dir, shared_dir
+from aerolith.sources.layers import publish_bundle, read_audit_csv, read_layer, write_audit_csv
 from aerolith.sources.tables import ORD
 
 STAT_COLUMNS = ["route_mean_hours", "route_std_hours", "avg_duration_hours", "avg_amount",
@@ -284,9 +285,6 @@ def audited_end_to_end(spark: SparkSession, root: str, out_root: str | None = No
     KPI bundle and the two audit CSV files written. Returns the row count of
     each published table, read back from what was written.
     """
-    from aerolith.session import run_dir
-    from aerolith.sources.layers import publish_bundle, read_audit_csv, read_layer, write_audit_csv
-
     salt = resolve_salt(spark)
     out_root = out_root or run_dir(spark, "audited")
     raw = {t: load(spark, root, t) for t in ["flights", "bookings", "payments", "passengers"]}
