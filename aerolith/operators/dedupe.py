@@ -58,30 +58,34 @@ def split_first(df: DataFrame, keys: Sequence[str] | None = None) -> tuple[DataF
 
 
 def number_within_key(df: DataFrame, keys: Sequence[str], name: str = "_n",
-                      block_bits: int = 20) -> DataFrame:
+                      block_bits: int = 20, null_keys: bool = True) -> DataFrame:
     """Add ``name``: the 1-based position of each row among rows with the same
     key, in source order.
 
     A plain window would sort a hot key's rows in one task. Rows are instead
     cut into blocks of consecutive ordinals; per-(key, block) counts give each
     block's starting offset, and each (key, block) is numbered on its own, so
-    no task holds more than one block of one key.
+    no task holds more than one block of one key. With ``null_keys=False``
+    (keys known to be non-null) the offsets join on plain equality, so its
+    partitioning also serves the numbering window.
     """
     keys = list(keys)
-    block = F.shiftright(F.col(ORD), block_bits)
-    blocked = df.withColumn("_block", block)
+    blocked = df.withColumn("_block", F.shiftright(F.col(ORD), block_bits))
     counts = blocked.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_cnt"))
     w_off = Window.partitionBy(*keys).orderBy("_block")
     offsets = counts.withColumn("_offset", F.sum("_cnt").over(w_off) - F.col("_cnt")).drop("_cnt")
-    renamed = offsets.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_block", "_offset")
-    cond = F.col("_block") == F.col("_r_block")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    renamed = renamed.withColumnRenamed("_block", "_r_block")
-    joined = blocked.join(renamed, cond, "left")
+    if null_keys:
+        renamed = offsets.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                                 F.col("_block").alias("_r_block"), "_offset")
+        cond = F.col("_block") == F.col("_r_block")
+        for k in keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        joined = blocked.join(renamed, cond, "left").drop("_r_block", *[f"_k_{k}" for k in keys])
+    else:
+        joined = blocked.join(offsets, [*keys, "_block"], "left")
     w_row = Window.partitionBy(*keys, "_block").orderBy(ORD)
     return (joined.withColumn(name, (F.row_number().over(w_row) + F.col("_offset")).cast("int"))
-            .drop("_block", "_r_block", "_offset", *[f"_k_{k}" for k in keys]))
+            .drop("_block", "_offset"))
 
 
 def disambiguate_keys(df: DataFrame, key: str, suffix: str = "-DUP",
@@ -93,7 +97,7 @@ def disambiguate_keys(df: DataFrame, key: str, suffix: str = "-DUP",
     counts = (df.filter(F.col(key).isNotNull()).groupBy(key)
               .agg(F.count(F.lit(1)).alias("_cnt")).filter(F.col("_cnt") > 1))
     colliding = df.join(counts.select(key), key, "left_semi").select(ORD, key)
-    numbered = number_within_key(colliding, [key]).select(ORD, "_n")
+    numbered = number_within_key(colliding, [key], null_keys=False).select(ORD, "_n")
     out = df.join(numbered, ORD, "left")
     new_id = F.when(F.col("_n").isNotNull(),
                     F.concat(F.col(key), F.lit(suffix), F.col("_n").cast("string"))

@@ -3,6 +3,8 @@ including null keys, exact copies and one hot key."""
 
 import random
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -28,12 +30,14 @@ def test_first_per_key_matches_brute_force(spark):
     assert got == brute_first(rows)
 
 
-def test_number_within_key_hot_key_small_blocks(spark):
+@pytest.mark.parametrize("null_keys", [True, False])
+def test_number_within_key_hot_key_small_blocks(spark, null_keys):
     # One hot key spread over many blocks of four ordinals.
     rng = random.Random(7)
     ords = rng.sample(range(10_000), 400)
     rows = [("hot" if i % 3 else f"k{i % 7}", "v", o) for i, o in enumerate(ords)]
-    got = dedupe.number_within_key(frame(spark, rows), ["k"], block_bits=2).collect()
+    got = dedupe.number_within_key(frame(spark, rows), ["k"], block_bits=2,
+                                   null_keys=null_keys).collect()
     expected = {}
     for k in {r[0] for r in rows}:
         for n, o in enumerate(sorted(o for kk, _, o in rows if kk == k), start=1):
