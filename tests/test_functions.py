@@ -96,3 +96,19 @@ def test_long_haul_flag(spark):
     from aerolith.plans.medallion import long_haul_flag
     got = one_column(spark, [4.0, 4.01, None], lambda c: long_haul_flag("x"), "double")
     assert got == ["No", "Yes", "No"]
+
+
+def test_privacy_policy_masks_replaces_and_drops(spark):
+    # Made-up booking row for the test.
+    df = spark.createDataFrame([("B1", "P1234567", "Ann Lee", "+99-7123456789")],
+                               "booking_id string, passport_number string, "
+                               "emergency_contact_name string, emergency_contact_phone string")
+    policy = {"passport_number": ("replace", ("passport_number_hash",
+                                              lambda c: privacy.salted_hash(c, "salt"))),
+              "emergency_contact_name": ("drop", None),
+              "emergency_contact_phone": ("mask", privacy.partial_mask_phone)}
+    out = privacy.apply_privacy_policy(df, policy)
+    assert out.columns == ["booking_id", "passport_number_hash", "emergency_contact_phone"]
+    row = out.collect()[0]
+    assert len(row["passport_number_hash"]) == 16
+    assert row["emergency_contact_phone"] == "+99-71******89"

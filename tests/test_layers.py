@@ -71,3 +71,17 @@ def test_salt_required(spark):
             os.environ["AEROLITH_SALT"] = saved
     finally:
         spark.conf.set("spark.aerolith.salt", "salt")
+
+
+def test_optional_layer_tables_and_csv_bundles(spark):
+    from aerolith.sources.layers import publish_bundle, read_layer as read
+
+    out = tempfile.mkdtemp(prefix="aerolith-test-")
+    df = spark.createDataFrame([("a", 1)], "k string, n int")
+    publish_bundle({"one": df}, f"{out}/parquet")
+    assert set(read(spark, f"{out}/parquet", ["one", "two"], required=False)) == {"one"}
+    with pytest.raises(FileNotFoundError):
+        read(spark, f"{out}/parquet", ["one", "two"])
+    publish_bundle({"one": df}, f"{out}/csv", fmt="csv")
+    back = spark.read.option("header", True).csv(f"{out}/csv/one")
+    assert [tuple(r) for r in back.collect()] == [("a", "1")]
