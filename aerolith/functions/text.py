@@ -35,7 +35,9 @@ def title_case(c: Column | str) -> Column:
     """Capitalise each run of letters: first letter upper, the rest lower.
 
     Unlike ``initcap``, a run restarts after any non-letter, so
-    ``o'brien mary-jane`` becomes ``O'Brien Mary-Jane``.
+    ``o'brien mary-jane`` becomes ``O'Brien Mary-Jane``. The first letter is
+    upper-cased, which equals title case for all but a few letters such as
+    the sharp s (upper ``SS``, title ``Ss``).
     """
     runs = F.regexp_extract_all(_c(c), F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
     cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)),
