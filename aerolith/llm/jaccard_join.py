@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from aerolith.llm.graph import connected_components
 from aerolith.llm.shingles import Shingler, mix
+from aerolith.llm.tables import stored
 from aerolith.session import run_dir
 
 BAND_ROWS = 5
@@ -126,9 +127,9 @@ def join_documents(docs: DataFrame, percent: int = 80, words: int = 5,
     banded = distinct.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("sets")).filter("sets > 1")
     clusters = connected_components(banded.join(shared, "band").select(F.col("id").alias("a"), "b"))
-    sized = clusters.join(distinct.select(F.col("id").alias("node"), "n"), "node").checkpoint()
-    sizes = (sized.groupBy("component").agg(F.sum("n").alias("total"))
-             .withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")).checkpoint())
+    sized = stored(clusters.join(distinct.select(F.col("id").alias("node"), "n"), "node"), "jaccard")
+    sizes = stored(sized.groupBy("component").agg(F.sum("n").alias("total"))
+                   .withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")), "jaccard")
     bins = max(1, (sizes.agg(F.sum("total")).first()[0] or 0) // BLOCK_SHINGLES)
     members = sized.join(sizes, "component").select(
         F.col("node").alias("id"), "component", "blocks",

@@ -1,0 +1,20 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from aerolith.session import run_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes the rows to a new folder and reads them back.
+
+    This cuts the lineage, so a lost executor costs one step, and it gives
+    the planner the table's true size. A checkpoint keeps the estimated one,
+    which grows with every join until planning a loop takes longer than
+    running it.
+    """
+    where = run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(where)
+    return df.sparkSession.read.parquet(where)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolith.session import shared_dir
+from aerolith.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -46,15 +46,14 @@ def sweep(spark: SparkSession, points: DataFrame, marks: DataFrame) -> DataFrame
     values and ``active``. Both are sorted together into ranges of keys. What
     is active at the end of a range, one row each, is carried into the next.
     """
-    shared_dir(spark)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nothing = F.lit(None).cast(marks.schema["active"].dataType)
     events = (marks.withColumn("is_point", F.lit(False))
               .unionByName(points.withColumn("is_point", F.lit(True)).withColumn("active", nothing),
                            allowMissingColumns=True))
     # Written once, so that both uses below see the same ranges.
-    placed = (events.repartitionByRange(ranges, "key", "is_point")
-              .withColumn("range", F.spark_partition_id()).checkpoint())
+    placed = stored(events.repartitionByRange(ranges, "key", "is_point")
+                    .withColumn("range", F.spark_partition_id()), "urls")
     last = placed.groupBy("range").agg(
         F.max_by("active", F.when(~F.col("is_point"), F.col("key"))).alias("active"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,12 +129,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
                .withColumn("key", path_key(F.col("ruled"), F.col("path"))))
     spots = targets.select("key", "ruled").distinct()
     fitting = sweep(spark, spots, path_marks(rules)).filter("active.path IS NOT NULL")
-    best = (targets.join(fitting.drop("ruled"), "key")
+    # Read back as a plain table, so that a hot URL's rows can be split.
+    best = stored(targets.join(fitting.drop("ruled"), "key")
             .withColumn("rule", F.concat("ruled", "active.path"))
             .groupBy("host", "path")
             .agg(F.max(F.struct(F.length("rule").alias("n"), F.length("ruled").alias("m"),
                                 "rule", F.col("active.verdict").alias("verdict"))).alias("best"))
-            .select("host", "path", "best.rule", "best.verdict")
-            .checkpoint())  # read back as a plain table, so that a hot URL's rows can be split
+            .select("host", "path", "best.rule", "best.verdict"), "urls")
     return (rows.join(best, ["host", "path"], "left")
             .withColumn("verdict", F.coalesce("verdict", F.lit(default))))
