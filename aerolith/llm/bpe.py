@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -26,7 +27,8 @@ from pyspark.sql.types import BinaryType, StringType
 
 NO_MERGE = 1 << 40
 SHORT_WORD = 256
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
+PACK = [struct.Struct(f"<{n}I").pack for n in range(9)]
 # How byte-level vocabularies split text into words before merging.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -54,6 +56,7 @@ class Encoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         vocab, symbols = spec["model"]["vocab"], byte_symbols()
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -62,11 +65,12 @@ class Encoder(dict):
         self.of_byte = [0] * 256
         for s, b in symbols.items():
             self.of_byte[b] = vocab[s]
-        self.ranks: dict[int, int] = {}
+        # For each token, the ranks of its merges with the token after it.
+        self.after: list[dict[int, int]] = [{} for _ in range(max(self.pieces) + 1)]
         self.merged: list[int] = []
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.ranks[vocab[left] << 32 | vocab[right]] = rank
+            self.after[vocab[left]][vocab[right]] = rank
             self.merged.append(vocab[left + right])
         self.added = {s: np.array([i], "<u4").tobytes() for s, i in added.items()}
         self.special = regex.compile(
@@ -74,33 +78,37 @@ class Encoder(dict):
         ) if added else None
 
     def __missing__(self, word: str) -> bytes:
-        ids = [self.of_byte[b] for b in word.encode()]
-        ids = self.merge(ids) if len(ids) <= SHORT_WORD else self.merge_long(ids)
-        packed = np.array(ids, "<u4").tobytes()
-        if len(self) >= CACHED_WORDS:
+        packed = self.older.get(word)
+        if packed is None:
+            ids = [self.of_byte[b] for b in word.encode()]
+            ids = self.merge(ids) if len(ids) <= SHORT_WORD else self.merge_long(ids)
+            packed = np.array(ids, "<u4").tobytes() if len(ids) > 8 else PACK[len(ids)](*ids)
+            if len(packed) > 4 * SHORT_WORD:
+                return packed
+        if len(self) >= CACHED_WORDS:  # words not met since the last time are forgotten
+            self.older = dict(self)
             self.clear()
-        if len(ids) <= SHORT_WORD:
-            self[word] = packed
+        self[word] = packed
         return packed
 
     def merge(self, ids: list[int]) -> list[int]:
-        rank_of, merged = self.ranks.get, self.merged
-        ranks = [rank_of(a << 32 | b, NO_MERGE) for a, b in pairwise(ids)]
+        after, merged = self.after, self.merged
+        ranks = [after[a].get(b, NO_MERGE) for a, b in pairwise(ids)]
         while ranks and (least := min(ranks)) != NO_MERGE:
             i = ranks.index(least)
-            ids[i] = merged[least]
+            new = ids[i] = merged[least]
             del ids[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = rank_of(ids[i - 1] << 32 | ids[i], NO_MERGE)
+                ranks[i - 1] = after[ids[i - 1]].get(new, NO_MERGE)
             if i < len(ranks):
-                ranks[i] = rank_of(ids[i] << 32 | ids[i + 1], NO_MERGE)
+                ranks[i] = after[new].get(ids[i + 1], NO_MERGE)
         return ids
 
     def merge_long(self, ids: list[int]) -> list[int]:
-        rank_of, n = self.ranks.get, len(ids)
+        follow, n = self.after, len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(r, i, a, b) for i, (a, b) in enumerate(pairwise(ids))
-                if (r := rank_of(a << 32 | b, NO_MERGE)) != NO_MERGE]
+                if (r := follow[a].get(b, NO_MERGE)) != NO_MERGE]
         heapq.heapify(heap)
         while heap:
             rank, i, a, b = heapq.heappop(heap)
@@ -112,7 +120,7 @@ class Encoder(dict):
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
                 if left >= 0 and right < n:
-                    r = rank_of(ids[left] << 32 | ids[right], NO_MERGE)
+                    r = follow[ids[left]].get(ids[right], NO_MERGE)
                     if r != NO_MERGE:
                         heapq.heappush(heap, (r, left, ids[left], ids[right]))
         return [x for x in ids if x >= 0]
@@ -120,9 +128,9 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         """The ids as packed little-endian unsigned 32-bit integers."""
         if self.special is None or self.special.search(text) is None:
-            return b"".join([self[w] for w in split_words(text)])
+            return b"".join(map(self.__getitem__, split_words(text)))
         return b"".join(self.added[part] if part in self.added else
-                        b"".join([self[w] for w in split_words(part)])
+                        b"".join(map(self.__getitem__, split_words(part)))
                         for part in self.special.split(text) if part)
 
     def decode(self, packed: bytes) -> str:

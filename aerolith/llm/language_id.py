@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 LETTER = re.compile(r"[^\W\d_]")
 NO_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
-# Lower levels match too few of a dictionary's short strings to tell languages apart.
-LEVEL = 6
+# Lower levels match too few of a dictionary's short strings to tell languages
+# apart. Short texts offer few matches, and are worth the slower search.
+LEVEL, SHORT_LEVEL, SHORT_BYTES = 6, 12, 512
 
 
 def words_only(text: str) -> str:
     """Lower-case words with single spaces, for dictionaries and texts alike."""
-    return NO_LETTERS.sub(" ", text.lower())
+    return NO_LETTERS.sub(" ", f" {text.lower()} ")
 
 
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -54,7 +55,7 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     return {k: " ".join(v).encode()[:dictionary_bytes] for k, v in found.items()}
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.005,
+def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.001,
              segment_bytes: int = 4096) -> Column:
     """A struct of ``lang``, ``score`` and ``accepted`` for each text.
 
@@ -69,17 +70,20 @@ def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0
 
     @F.pandas_udf("lang string, score double, accepted boolean")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        packers = []
-        for name, content in learned:
+        def packer(content: bytes, level: int) -> zstandard.ZstdCompressor:
             raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            raw.precompute_compress(level=LEVEL)
-            packers.append((name, zstandard.ZstdCompressor(
-                dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False)))
+            raw.precompute_compress(level=level)
+            return zstandard.ZstdCompressor(
+                dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False)
+
+        long_texts, short_texts = ([(name, packer(content, level)) for name, content in learned]
+                                   for level in (LEVEL, SHORT_LEVEL))
 
         def one(value: str | None) -> tuple[str, float, bool]:
-            if not value or not packers or LETTER.search(value) is None:
+            if not value or not learned or LETTER.search(value) is None:
                 return UNKNOWN, 0.0, False
             data = words_only(value).encode()
+            packers = short_texts if len(data) <= SHORT_BYTES else long_texts
             parts = [data[i:i + segment_bytes] for i in range(0, len(data), segment_bytes)]
             sizes = sorted((sum(len(p.compress(x)) for x in parts), k) for k, p in packers)
             score = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
