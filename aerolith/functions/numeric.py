@@ -40,35 +40,28 @@ def fixed2(c: Column | str) -> Column:
     return F.when(x.isNull(), F.lit("nan")).otherwise(F.format_string("%.2f", round_half_even(x, 2)))
 
 
-_BIG = 1e30
+def stable(total: Column) -> Column:
+    """A sum to 13 significant digits, which do not depend on the order in
+    which its terms were added."""
+    return F.format_string("%.12e", total).cast("double")
 
 
 def money_sum(c: Column | str) -> Column:
-    """Order-independent sum of amounts: exact decimal addition for ordinary
-    amounts, so the total does not depend on partitioning; null when no values."""
-    x = _c(c)
-    ordinary = F.when(F.abs(x) < _BIG, x.cast("decimal(38,6)"))
-    extreme = F.when(~(F.abs(x) < _BIG), x)
-    dec = F.sum(ordinary).cast("double")
-    ext = F.sum(extreme)
-    return (F.when(F.count(x) == 0, F.lit(None).cast("double"))
-            .otherwise(F.coalesce(dec, F.lit(0.0)) + F.coalesce(ext, F.lit(0.0))))
+    """Sum of amounts of any size; null when no values."""
+    total = F.sum(_c(c))
+    return F.when(total.isNotNull(), stable(total))
 
 
 def money_avg(c: Column | str) -> Column:
-    """Mean of amounts through the exact sum; null when no values."""
+    """Mean of amounts; null when no values."""
     return money_sum(c) / F.count(_c(c))
 
 
-def money_parts(c: Column | str) -> list[Column]:
-    """Aggregates ``_dec`` (exact decimal sum of ordinary amounts) and ``_ext``
-    (double sum of extreme ones) for sums that are re-summed later."""
-    x = _c(c)
-    return [F.sum(F.when(F.abs(x) < _BIG, x.cast("decimal(38,6)"))).alias("_dec"),
-            F.sum(F.when(~(F.abs(x) < _BIG), x)).alias("_ext")]
+def money_part(c: Column | str) -> Column:
+    """Aggregate ``_amount`` for sums that are summed again later."""
+    return F.sum(_c(c)).alias("_amount")
 
 
-def money_parts_total(dec: str = "_dec", ext: str = "_ext") -> Column:
-    """Double total of money parts; 0 when both are null."""
-    return (F.coalesce(F.col(dec).cast("double"), F.lit(0.0))
-            + F.coalesce(F.col(ext), F.lit(0.0)))
+def money_total() -> Column:
+    """Total of ``_amount``; 0 when it is null."""
+    return stable(F.coalesce("_amount", F.lit(0.0)))

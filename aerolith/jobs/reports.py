@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.numeric import money_parts, money_parts_total, money_sum, round_half_even
+from aerolith.functions.numeric import money_part, money_total, money_sum, round_half_even
 from aerolith.jobs import audited as audited_jobs
 from aerolith.jobs import medallion as med
 from aerolith.jobs.common import load, report_round
@@ -23,7 +23,7 @@ def booking_revenue(fact_payments: DataFrame) -> DataFrame:
     valid payments."""
     return (fact_payments.filter(F.col("is_valid_payment") & F.col("booking_id").isNotNull())
             .groupBy("booking_id")
-            .agg(*money_parts("amount"), F.count(F.lit(1)).alias("_paid")))
+            .agg(money_part("amount"), F.count(F.lit(1)).alias("_paid")))
 
 
 def kpi_total_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -43,9 +43,8 @@ def kpi_route_revenue(spark: SparkSession, root: str) -> DataFrame:
     per_route = (fb.filter(F.col("source").isNotNull() & F.col("destination").isNotNull())
                  .join(rev, "booking_id", "left")
                  .groupBy("source", "destination")
-                 .agg(F.count(F.lit(1)).alias("bookings"), F.sum("_dec").alias("_dec"),
-                      F.sum("_ext").alias("_ext"))
-                 .withColumn("revenue", money_parts_total()))
+                 .agg(F.count(F.lit(1)).alias("bookings"), F.sum("_amount").alias("_amount"))
+                 .withColumn("revenue", money_total()))
     # Ranks run over the route table (one row per route), not over bookings.
     return per_route.select(
         "source", "destination", "bookings", "revenue",
@@ -92,8 +91,8 @@ def kpi_airline_revenue(spark: SparkSession, root: str) -> DataFrame:
     return (fb.join(rev, "booking_id", "left").groupBy("airline")
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.count_if(F.col("_paid") > 0).alias("paid_bookings"),
-                 F.sum("_dec").alias("_dec"), F.sum("_ext").alias("_ext"))
-            .select("airline", "bookings", "paid_bookings", money_parts_total().alias("revenue")))
+                 F.sum("_amount").alias("_amount"))
+            .select("airline", "bookings", "paid_bookings", money_total().alias("revenue")))
 
 
 def booking_paid_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +101,11 @@ def booking_paid_totals(spark: SparkSession, root: str) -> DataFrame:
     pays = (med.silver_payments(spark, root)
             .filter(F.col("amount").isNotNull() & F.col("booking_id").isNotNull())
             .groupBy("booking_id").agg(F.count(F.lit(1)).alias("payment_count"),
-                                       *money_parts("amount")))
+                                       money_part("amount")))
     return bookings.join(pays, "booking_id", "left").select(
         "booking_id", "status",
         F.coalesce(F.col("payment_count"), F.lit(0)).cast("long").alias("payment_count"),
-        money_parts_total().alias("paid_amount"))
+        money_total().alias("paid_amount"))
 
 
 def profile_disagreement_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +161,11 @@ def passenger_booking_summary(spark: SparkSession, root: str) -> DataFrame:
              .select("passenger_id", "booking_id").distinct())
     paid = (audited_plan.audit_payments(load(spark, root, "payments"))
             .filter(F.col("amount").isNotNull() & F.col("booking_id").isNotNull())
-            .groupBy("booking_id").agg(*money_parts("amount")))
+            .groupBy("booking_id").agg(money_part("amount")))
     revenue = (pairs.join(paid, "booking_id").groupBy("passenger_id")
-               .agg(F.sum("_dec").alias("_dec"), F.sum("_ext").alias("_ext")))
+               .agg(F.sum("_amount").alias("_amount")))
     return (passengers.join(counts, "passenger_id", "left").join(revenue, "passenger_id", "left")
             .select("passenger_id",
                     F.coalesce(F.col("bookings"), F.lit(0)).cast("long").alias("bookings"),
                     F.coalesce(F.col("cancelled_bookings"), F.lit(0)).cast("long").alias("cancelled_bookings"),
-                    money_parts_total().alias("paid_amount")))
+                    money_total().alias("paid_amount")))

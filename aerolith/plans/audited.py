@@ -131,7 +131,7 @@ def check_flight_invariants(clean: DataFrame) -> DataFrame:
     (null is one value) and no negative duration."""
     counts = clean.agg(
         (F.count(F.lit(1)) - F.count_distinct(F.col("flight_id"))
-         - F.max(F.when(F.col("flight_id").isNull(), 1).otherwise(0))).alias("_dup_nonnull"),
+         - F.coalesce(F.max(F.when(F.col("flight_id").isNull(), 1).otherwise(0)), F.lit(0))).alias("_dup_nonnull"),
         F.count_if(F.col("duration_hours") < 0).alias("negative_duration"))
     # count_distinct skips null, so a null id adds one distinct value back.
     return counts.select(F.explode(F.array(

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.functions.numeric import coerce_numeric, money_parts, money_parts_total
+from aerolith.functions.numeric import coerce_numeric, money_part, money_total
 from aerolith.functions.text import recode_flagged
 from aerolith.plans import medallion as med_plan
 from aerolith.session import run_dir
@@ -24,7 +24,7 @@ def _state_root(spark: SparkSession, job: str, state_root: str | None) -> str:
 def revenue_partials(rows: DataFrame) -> DataFrame:
     """Per-epoch partial revenue per method from new first-seen payments."""
     return (rows.filter(F.col("payment_method").isNotNull()).groupBy("payment_method")
-            .agg(*money_parts("amount"), F.count("amount").alias("tx_count"),
+            .agg(money_part("amount"), F.count("amount").alias("tx_count"),
                  F.count_if(F.col("amount").isNull()).alias("invalid_count")))
 
 
@@ -43,9 +43,9 @@ def stream_revenue_by_method(spark: SparkSession, root: str, state_root: str | N
         return spark.createDataFrame([], "payment_method string, total_revenue double, "
                                          "tx_count bigint, invalid_count bigint")
     return (parts.groupBy("payment_method")
-            .agg(F.sum("_dec").alias("_dec"), F.sum("_ext").alias("_ext"),
+            .agg(F.sum("_amount").alias("_amount"),
                  F.sum("tx_count").alias("tx_count"), F.sum("invalid_count").alias("invalid_count"))
-            .select("payment_method", money_parts_total().alias("total_revenue"),
+            .select("payment_method", money_total().alias("total_revenue"),
                     F.col("tx_count").cast("long"), F.col("invalid_count").cast("long")))
 
 
