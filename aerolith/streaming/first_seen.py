@@ -1,11 +1,11 @@
-"""First-seen-per-key processing of a stream with exactly-once state.
-
-Each micro-batch keeps the first row per key (in stream order) that no
-earlier batch has seen, and stores it under ``state/epoch=<id>``. A replayed
-batch overwrites its own epoch and only looks at earlier epochs, so a
-restart neither loses nor repeats rows. Results are computed from the
-stored first-seen rows (or from per-epoch partial aggregates), never by
-collecting the stream to the driver.
+"""First row per key of a stream, in source order, with restartable state.
+
+Each micro-batch stores its own first row per key, with its place in the
+source, under ``state/epoch=<id>``. The first row of all is chosen when the
+state is read, so the result does not depend on how files were dealt into
+batches or on the order in which they arrived. A batch never looks at earlier
+ones, so its cost does not grow with the state; a replayed batch overwrites
+its own epoch, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from aerolith.operators.dedupe import first_per_key
@@ -21,44 +21,31 @@ from aerolith.operators.dedupe import first_per_key
 ORD = "_ord"
 
 
-def read_epochs(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Stored rows of all epochs (or of those before ``before``); None when none exist."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df if before is None else df.filter(F.col("epoch") < before)
-
-
 def first_seen_batch(batch: DataFrame, epoch: int, key: str, keep: Sequence[str],
-                     state_path: str,
-                     partials: tuple[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
-    """Process one micro-batch: new first-seen rows go to ``state_path``; when
-    ``partials`` is ``(path, fn)``, ``fn`` of the new rows is stored per epoch too."""
-    spark = batch.sparkSession
+                     state_path: str) -> None:
+    """Store the first row per key of one micro-batch."""
     cols = list(dict.fromkeys([key, *keep]))
-    firsts = first_per_key(batch.select(*cols, ORD), [key]).drop(ORD)
-    prior = read_epochs(spark, state_path, before=epoch)
-    if prior is not None:
-        seen = prior.select(F.col(key).alias("_seen"))
-        firsts = firsts.join(seen, firsts[key].eqNullSafe(seen["_seen"]), "left_anti")
-    new_rows = firsts.select(*cols)
-    new_rows.write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
-    if partials is not None:
-        path, fn = partials
-        stored = spark.read.parquet(f"{state_path}/epoch={epoch}")
-        fn(stored).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    firsts = first_per_key(batch.select(*cols, ORD), [key])
+    firsts.write.mode("overwrite").parquet(f"{state_path}/epoch={epoch}")
+
+
+def first_seen_rows(spark: SparkSession, state_path: str, key: str, schema: str) -> DataFrame:
+    """The first row per key over all stored batches, with the columns of
+    ``schema``; no rows before the first batch."""
+    columns = StructType.fromDDL(schema).names
+    try:
+        stored = spark.read.parquet(state_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return first_per_key(stored.select(*columns, ORD), [key]).select(*columns)
 
 
 def run_first_seen(stream: DataFrame, key: str, keep: Sequence[str], state_root: str,
-                   prepare: Callable[[DataFrame], DataFrame] | None = None,
-                   partial_fn: Callable[[DataFrame], DataFrame] | None = None) -> None:
+                   prepare: Callable[[DataFrame], DataFrame]) -> None:
     """Run the stream to the end of the available input (restartable through
     its checkpoint under ``state_root``)."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        prepared = prepare(batch) if prepare else batch
-        partials = (f"{state_root}/partials", partial_fn) if partial_fn else None
-        first_seen_batch(prepared, epoch, key, keep, f"{state_root}/state", partials)
+        first_seen_batch(prepare(batch), epoch, key, keep, f"{state_root}/state")
 
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{state_root}/checkpoint")

@@ -13,7 +13,7 @@ from aerolith.functions.numeric import coerce_numeric, money_part, money_total
 from aerolith.functions.text import recode_flagged
 from aerolith.plans import medallion as med_plan
 from aerolith.session import run_dir
-from aerolith.streaming.first_seen import read_epochs, run_first_seen
+from aerolith.streaming.first_seen import first_seen_rows, run_first_seen
 from aerolith.streaming.sources import stream_table
 
 
@@ -21,32 +21,22 @@ def _state_root(spark: SparkSession, job: str, state_root: str | None) -> str:
     return state_root or run_dir(spark, job)
 
 
-def revenue_partials(rows: DataFrame) -> DataFrame:
-    """Per-epoch partial revenue per method from new first-seen payments."""
-    return (rows.filter(F.col("payment_method").isNotNull()).groupBy("payment_method")
-            .agg(money_part("amount"), F.count("amount").alias("tx_count"),
-                 F.count_if(F.col("amount").isNull()).alias("invalid_count")))
-
-
 def stream_revenue_by_method(spark: SparkSession, root: str, state_root: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Running revenue per payment method, each payment id counted once
-    (the first row seen in stream order wins)."""
+    (its first row in source order)."""
     state_root = _state_root(spark, "stream_revenue", state_root)
     stream = stream_table(spark, root, "payments", files_per_batch)
     prepared = lambda b: b.select("payment_id", "payment_method",
                                   coerce_numeric("amount").alias("amount"), "_ord")
-    run_first_seen(stream, "payment_id", ["payment_method", "amount"], state_root,
-                   prepare=prepared, partial_fn=revenue_partials)
-    parts = read_epochs(spark, f"{state_root}/partials")
-    if parts is None:
-        return spark.createDataFrame([], "payment_method string, total_revenue double, "
-                                         "tx_count bigint, invalid_count bigint")
-    return (parts.groupBy("payment_method")
-            .agg(F.sum("_amount").alias("_amount"),
-                 F.sum("tx_count").alias("tx_count"), F.sum("invalid_count").alias("invalid_count"))
+    run_first_seen(stream, "payment_id", ["payment_method", "amount"], state_root, prepared)
+    rows = first_seen_rows(spark, f"{state_root}/state", "payment_id",
+                           "payment_id string, payment_method string, amount double")
+    return (rows.filter(F.col("payment_method").isNotNull()).groupBy("payment_method")
+            .agg(money_part("amount"), F.count("amount").alias("tx_count"),
+                 F.count_if(F.col("amount").isNull()).alias("invalid_count"))
             .select("payment_method", money_total().alias("total_revenue"),
-                    F.col("tx_count").cast("long"), F.col("invalid_count").cast("long")))
+                    "tx_count", "invalid_count"))
 
 
 def stream_booking_status_counts(spark: SparkSession, root: str, state_root: str | None = None,
@@ -56,13 +46,10 @@ def stream_booking_status_counts(spark: SparkSession, root: str, state_root: str
     stream = stream_table(spark, root, "bookings", files_per_batch)
     prepared = lambda b: b.select("booking_id", recode_flagged("status", "INVALID").alias("status"),
                                   "_ord")
-    partial = lambda rows: rows.groupBy("status").agg(F.count(F.lit(1)).alias("booking_count"))
-    run_first_seen(stream, "booking_id", ["status"], state_root, prepare=prepared,
-                   partial_fn=partial)
-    parts = read_epochs(spark, f"{state_root}/partials")
-    if parts is None:
-        return spark.createDataFrame([], "status string, booking_count bigint")
-    return parts.groupBy("status").agg(F.sum("booking_count").cast("long").alias("booking_count"))
+    run_first_seen(stream, "booking_id", ["status"], state_root, prepared)
+    rows = first_seen_rows(spark, f"{state_root}/state", "booking_id",
+                           "booking_id string, status string")
+    return rows.groupBy("status").agg(F.count(F.lit(1)).alias("booking_count"))
 
 
 SILVER_BOOKING_COLUMNS = ["booking_id", "flight_id", "passenger_id", "status", "passport_number",
@@ -72,16 +59,14 @@ SILVER_BOOKING_COLUMNS = ["booking_id", "flight_id", "passenger_id", "status", "
 def silver_incremental_merge(spark: SparkSession, root: str, state_root: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Merge arriving booking rows into the silver booking table: cleaned and
-    masked as silver, the first-seen row per booking id wins and is never
-    replaced (insert-only upsert). Only masked values are stored."""
+    masked as silver, one row per booking id, the first in source order even
+    when its file arrives late. Only masked values are stored."""
     state_root = _state_root(spark, "silver_merge", state_root)
     stream = stream_table(spark, root, "bookings", files_per_batch)
     prepared = lambda b: med_plan.silver_bookings_clean(med_plan.bronze_rows(b))
-    run_first_seen(stream, "booking_id", SILVER_BOOKING_COLUMNS[1:], state_root, prepare=prepared)
-    stored = read_epochs(spark, f"{state_root}/state")
-    if stored is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in SILVER_BOOKING_COLUMNS))
-    return stored.select(*SILVER_BOOKING_COLUMNS)
+    run_first_seen(stream, "booking_id", SILVER_BOOKING_COLUMNS[1:], state_root, prepared)
+    return first_seen_rows(spark, f"{state_root}/state", "booking_id",
+                           ", ".join(f"{c} string" for c in SILVER_BOOKING_COLUMNS))
 
 
 def stream_bronze_ingest(spark: SparkSession, root: str, out_root: str | None = None,

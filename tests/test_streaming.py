@@ -5,9 +5,12 @@ import tempfile
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from aerolith.jobs import medallion
 from aerolith.jobs import sql as sql_files
 from aerolith.streaming import jobs as streaming
+from aerolith.streaming.first_seen import first_seen_batch, first_seen_rows
 from helpers import DATA_DIR, TEST_SALT
 
 
@@ -93,22 +96,37 @@ def test_bronze_stream_resumes(spark):
     assert got == sorted(map(tuple, con.execute(sql_files.load("stream_bronze_ingest")).fetchall()))
 
 
-def test_replayed_epoch_is_idempotent(spark):
-    from pyspark.sql import functions as F
+def _keyed_batch(spark, file, rows):
+    return spark.createDataFrame(rows, "key string, v string, r long").withColumn(
+        "_ord", F.struct(F.lit(file).alias("file"), F.col("r").alias("row"))).drop("r")
 
-    from aerolith.streaming.first_seen import first_seen_batch, read_epochs
 
+def test_replayed_and_late_batches(spark):
     state = tempfile.mkdtemp(prefix="aerolith-test-") + "/state"
-    rows = [("k1", "a", 0), ("k1", "b", 1), ("k2", "c", 2), (None, "n", 3)]
-    batch = spark.createDataFrame(rows, "key string, v string, r long").withColumn(
-        "_ord", F.struct(F.lit("f").alias("file"), F.col("r").alias("row"))).drop("r")
+    stored = lambda: sorted(map(tuple, first_seen_rows(
+        spark, state, "key", "key string, v string").collect()), key=str)
+    assert stored() == []
+    batch = _keyed_batch(spark, "f", [("k1", "a", 0), ("k1", "b", 1), ("k2", "c", 2), (None, "n", 3)])
     first_seen_batch(batch, 0, "key", ["v"], state)
     first_seen_batch(batch, 0, "key", ["v"], state)  # a replay after a crash
-    stored = sorted(map(tuple, read_epochs(spark, state).select("key", "v").collect()), key=str)
-    assert stored == [("k1", "a"), ("k2", "c"), (None, "n")]
-    later = spark.createDataFrame([("k1", "z", 0), ("k3", "d", 1), (None, "m", 2)],
-                                  "key string, v string, r long").withColumn(
-        "_ord", F.struct(F.lit("g").alias("file"), F.col("r").alias("row"))).drop("r")
+    assert stored() == [("k1", "a"), ("k2", "c"), (None, "n")]
+    later = _keyed_batch(spark, "g", [("k1", "z", 0), ("k3", "d", 1), (None, "m", 2)])
     first_seen_batch(later, 1, "key", ["v"], state)
-    stored = sorted(map(tuple, read_epochs(spark, state).select("key", "v").collect()), key=str)
-    assert stored == [("k1", "a"), ("k2", "c"), ("k3", "d"), (None, "n")]
+    assert stored() == [("k1", "a"), ("k2", "c"), ("k3", "d"), (None, "n")]
+    # A file that stands earlier in the source but arrives last.
+    first_seen_batch(_keyed_batch(spark, "e", [("k2", "first", 9)]), 2, "key", ["v"], state)
+    assert stored() == [("k1", "a"), ("k2", "first"), ("k3", "d"), (None, "n")]
+
+
+def test_order_of_arrival_does_not_matter(spark):
+    """Files that arrive last to first, a year apart, give the rows of one whole read."""
+    folder = tempfile.mkdtemp(prefix="aerolith-test-")
+    for table in ["bookings", "payments"]:
+        for i, path in enumerate(_split(table, 4, folder)):
+            _release(path)
+            os.utime(path, (1.7e9 - i * 3.15e7,) * 2)
+    merged = streaming.silver_incremental_merge(spark, folder, f"{folder}/s1", 1)
+    whole = medallion.silver_bookings(spark, f"{DATA_DIR}/sf0.001")
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    revenue = streaming.stream_revenue_by_method(spark, folder, f"{folder}/s2", 1)
+    assert sorted(map(tuple, revenue.collect()), key=str) == _expected("stream_revenue_by_method")
