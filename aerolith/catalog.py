@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolith.jobs import audited, medallion, profiling, reports
+from aerolith.jobs import audited, medallion, profiling, reports, workbooks
 from aerolith.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -81,6 +81,8 @@ JOBS: dict[str, Job] = {
     "describe_flights": profiling.describe_flights,
     "pii_exposure_check": profiling.pii_exposure_check,
     "status_mapping_profile": profiling.status_mapping_profile,
+    # workbooks (the input folder holds .xlsx files)
+    "ingest_workbook_folder": workbooks.ingest_workbook_folder,
     # streaming
     "stream_revenue_by_method": streaming.stream_revenue_by_method,
     "stream_booking_status_counts": streaming.stream_booking_status_counts,

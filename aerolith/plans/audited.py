@@ -106,11 +106,6 @@ def audit_flights(raw: DataFrame, strict: bool = False) -> FlightAudit:
                        scored=helpers)
 
 
-def flight_log(audit: FlightAudit) -> DataFrame:
-    """Log rows of the flight rules: copies, renames, missing airlines, repairs."""
-    return flight_log_from(audit.scored, audit.dropped)
-
-
 def flight_log_from(scored: DataFrame, dropped: DataFrame) -> DataFrame:
     """Flight log rows from a (possibly staged) scored frame and the dropped copies."""
     return union_logs([

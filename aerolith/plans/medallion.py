@@ -19,6 +19,7 @@ from aerolith.functions.temporal import overnight_duration_hours, parse_clock
 from aerolith.functions.text import (SENTINELS, normalize_category, normalize_id, normalize_name,
                                      nullify_sentinels, recode_status_medallion, sanitize_id)
 from aerolith.operators.dedupe import first_per_key
+from aerolith.operators.joins import left_join_unique
 from aerolith.sources.tables import ORD, data_columns
 
 # Input table of each bronze sheet.
@@ -105,10 +106,10 @@ def fact_bookings(silver_bookings_df: DataFrame, dim: DataFrame) -> DataFrame:
     exact flight id (orphans keep nulls), plus the long-haul flag.
 
     The flight side is much smaller; adaptive execution broadcasts it when
-    it fits and otherwise splits popular flights' skewed partitions.
+    it fits and otherwise splits the partitions of popular flights.
     """
     b = silver_bookings_df.select(*data_columns(silver_bookings_df))
-    joined = b.join(dim, "flight_id", "left")
+    joined = left_join_unique(b, dim, "flight_id")
     return joined.select(*b.columns, "airline", "source", "destination",
                          "calculated_duration_hours",
                          long_haul_flag().alias("is_long_haul_anomaly"))
@@ -123,12 +124,11 @@ def enrich_bookings_sanitized(silver_bookings_df: DataFrame, silver_flights_df:
                               ) -> DataFrame:
     """Join bookings to flights on sanitised ids (upper case, A-Z and 0-9 only);
     on the flight side the first silver flight per sanitised key wins."""
-    flights = silver_flights_df.withColumn("_key", sanitize_id("flight_id")) \
-        .filter(F.col("_key").isNotNull())
+    flights = silver_flights_df.withColumn("_key", sanitize_id("flight_id"))
     firsts = first_per_key(flights.select("_key", "airline", "source", "destination",
                                           "calculated_duration_hours", ORD), ["_key"]).drop(ORD)
     bookings = silver_bookings_df.select("booking_id", "flight_id",
                                          sanitize_id("flight_id").alias("_key"))
-    return bookings.join(firsts, "_key", "left").select(
+    return left_join_unique(bookings, firsts, "_key").select(
         "booking_id", "flight_id", "airline", "source", "destination",
         "calculated_duration_hours", long_haul_flag().alias("is_long_haul_anomaly"))

@@ -9,16 +9,16 @@ the rows through every job and is never published.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 ORD = "_ord"
 ROW_BITS = 40  # up to 2^40 rows per file, 2^23 files per table
-MAP_LIMIT = 10_000  # file lists up to this size are looked up in an inline map
 
 # Required columns of each raw input, in sheet order.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
@@ -32,8 +32,6 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
     "passengers": ["passenger_id", "first_name", "last_name", "aadhaar_id", "email", "phone"],
 }
 
-_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
-
 
 def _path_key(path: str) -> str:
     """A file path without scheme and authority, as both path spellings agree on it."""
@@ -70,35 +68,34 @@ def _spellings(path: str) -> list[str]:
     return out
 
 
+def with_file_order(df: DataFrame, files: Sequence[str], path: str, row: str) -> DataFrame:
+    """Replace the columns ``path`` and ``row`` with ``_ord``: the file's
+    position in the sorted list of ``files``, then the row's number.
+
+    The list joins as a table of known size, so Spark broadcasts it only
+    while it is small.
+    """
+    order = {k: i for i, k in enumerate(sorted({_path_key(f) for f in files}))}
+    entries = {spelling: order[_path_key(f)] for f in files for spelling in _spellings(f)}
+    index = df.sparkSession.createDataFrame(pa.table({
+        "_listed": pa.array(entries.keys(), pa.string()),
+        "_file_no": pa.array(entries.values(), pa.int64())}))
+    # A file outside the list would mix up the order of its rows.
+    file_no = F.coalesce("_file_no", F.raise_error(
+        F.concat(F.lit("file not listed: "), F.col(path))).cast("long"))
+    return (df.join(index, F.col(path) == F.col("_listed"), "left")
+            .withColumn(ORD, F.shiftleft(file_no, ROW_BITS) + F.col(row))
+            .drop(path, row, "_listed", "_file_no"))
+
+
 def with_source_order(df: DataFrame) -> DataFrame:
     """Attach ``_ord`` (file position, then row index) to a fresh file scan."""
-    listed = df.inputFiles()
-    order = {k: i for i, k in enumerate(sorted({_path_key(p) for p in listed}))}
-    row_col = F.col("_metadata.row_index")
-    if len(order) <= 1:
-        return df.withColumn(ORD, row_col.cast("long"))
-    if len(order) <= MAP_LIMIT:
-        entries = {}
-        for p in listed:
-            for spelling in _spellings(p):
-                entries[spelling] = order[_path_key(p)]
-        by_path = F.create_map(*[x for k, v in entries.items() for x in (F.lit(k), F.lit(v))])
-        by_key = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
-        raw_path = F.col("_metadata.file_path")
-        # The direct lookup normally hits; the normalised key is the fallback.
-        file_idx = F.coalesce(F.element_at(by_path, raw_path),
-                              F.element_at(by_key, F.regexp_replace(raw_path, _SCHEME.pattern, "")))
-        return df.withColumn(ORD, (F.shiftleft(file_idx.cast("long"), ROW_BITS) + row_col).cast("long"))
-    # Very many files: a broadcast join of the file list, whose size is
-    # bounded by the listing the driver already holds.
-    spark = df.sparkSession
-    index = spark.createDataFrame(list(order.items()), "_path string, file_idx long")
-    path_col = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME.pattern, "")
-    scanned = df.withColumn("_path", path_col).withColumn("_row", row_col)
-    joined = scanned.join(F.broadcast(index), "_path")
-    return joined.withColumn(
-        ORD, F.shiftleft(F.col("file_idx"), ROW_BITS) + F.col("_row")
-    ).drop("_path", "_row", "file_idx")
+    files = df.inputFiles()
+    row = F.col("_metadata.row_index").cast("long")
+    if len(files) <= 1:
+        return df.withColumn(ORD, row)
+    placed = df.select("*", F.col("_metadata.file_path").alias("_path"), row.alias("_row"))
+    return with_file_order(placed, files, "_path", "_row")
 
 
 def data_columns(df: DataFrame) -> list[str]:
@@ -106,12 +103,6 @@ def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if not c.startswith("_")]
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Every data column as text, as a sheet read without type inference."""
-    return df.select(*[F.col(c).cast("string").alias(c) if c != ORD else F.col(c)
-                       for c in df.columns])
-
-
 def missing_columns(df: DataFrame, table: str) -> list[str]:
     """Required columns of ``table`` that ``df`` lacks."""
     present = set(df.columns)

@@ -22,12 +22,14 @@ def _split_copy(table: str, parts: int) -> str:
     return folder
 
 
-@pytest.mark.parametrize("map_limit", [tables.MAP_LIMIT, 1])
-def test_split_table_keeps_first_rows(spark, monkeypatch, map_limit):
-    monkeypatch.setattr(tables, "MAP_LIMIT", map_limit)
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_split_table_keeps_first_rows(spark, broadcast_bytes):
     folder = _split_copy("bookings", 4)
     whole = sorted(map(tuple, medallion.silver_bookings(spark, f"{DATA_DIR}/sf0.001").collect()), key=str)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     split = sorted(map(tuple, medallion.silver_bookings(spark, folder).collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert split == whole
 
 
