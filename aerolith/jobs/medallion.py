@@ -33,24 +33,25 @@ def silver(spark: SparkSession, root: str, table: str) -> DataFrame:
     return SILVER[table](bronze(spark, root, table))
 
 
-def gold_tables(silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight gold tables from the four silver tables."""
+def star_schema(silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions and facts from the four silver tables."""
     dim_flight = plan.dim_flight(silver_tables["flights"])
-    fact_bookings = plan.fact_bookings(silver_tables["bookings"], dim_flight)
     return {
         "dim_flight": dim_flight,
         "dim_passenger": plan.dim_passenger(silver_tables["passengers"]),
-        "fact_bookings": fact_bookings,
+        "fact_bookings": plan.fact_bookings(silver_tables["bookings"], dim_flight),
         "fact_payments": plan.fact_payments(silver_tables["payments"]),
-        "kpi_avg_duration_by_airline": kpis.gold_avg_duration_by_airline(dim_flight),
-        "kpi_route_traffic": kpis.gold_route_bookings(fact_bookings),
-        "kpi_airline_distribution": kpis.gold_airline_flights(dim_flight),
-        "kpi_cancellation_rate": kpis.gold_cancellation_rate(fact_bookings),
     }
 
 
-def gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return gold_tables({t: silver(spark, root, t) for t in SILVER})
+def gold_kpis(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four KPI tables from the star schema."""
+    return {
+        "kpi_avg_duration_by_airline": kpis.gold_avg_duration_by_airline(star["dim_flight"]),
+        "kpi_route_traffic": kpis.gold_route_bookings(star["fact_bookings"]),
+        "kpi_airline_distribution": kpis.gold_airline_flights(star["dim_flight"]),
+        "kpi_cancellation_rate": kpis.gold_cancellation_rate(star["fact_bookings"]),
+    }
 
 
 # ------------------------------------------------------------ layer runs
@@ -77,9 +78,12 @@ def run_silver(spark: SparkSession, layer_root: str) -> DataFrame:
 
 
 def run_gold(spark: SparkSession, layer_root: str) -> dict[str, DataFrame]:
-    """Build the star schema and KPIs from silver into ``layer_root/gold``."""
+    """Write the star schema from silver into ``layer_root/gold``, then the KPIs
+    from the written facts, so bookings and flights are joined once."""
     silver_tables = read_layer(spark, f"{layer_root}/silver", SILVER)
-    write_layer(gold_tables(silver_tables), f"{layer_root}/gold")
+    star = star_schema(silver_tables)
+    write_layer(star, f"{layer_root}/gold")
+    write_layer(gold_kpis(read_layer(spark, f"{layer_root}/gold", star)), f"{layer_root}/gold")
     return read_layer(spark, f"{layer_root}/gold", GOLD_TABLES)
 
 
