@@ -171,9 +171,23 @@ def text_of_ids(ids: Column, tokenizer: str) -> Column:
     return decode(ids)
 
 
+def ids_and_text(text: Column, tokenizer: str) -> Column:
+    """A struct with ``token_ids`` of a text as ``ids`` and, as ``decoded``, what
+    ``text_of_ids`` makes of them. One Python worker a core does both, so the
+    vocabulary is held once and the ids cross to Spark only once."""
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = load_encoder(tokenizer)
+        for texts in batches:
+            ids = [encoder.encode(t) if t else b"" for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series([encoder.decode(i) for i in ids], dtype=object)})
+    return both(text)
+
+
 def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Adds ``ids`` (packed), ``n_tokens`` and ``decoded`` to every row; columns
     of these names are replaced. An empty table stays empty."""
-    return (docs.withColumn("ids", token_ids(F.col(text), tokenizer))
-            .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-            .withColumn("decoded", text_of_ids(F.col("ids"), tokenizer)))
+    found = docs.withColumn("ids", ids_and_text(F.col(text), tokenizer))
+    return (found.withColumn("decoded", F.col("ids.decoded")).withColumn("ids", F.col("ids.ids"))
+            .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")))
