@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aerolith.llm import jaccard_join, repeats
-from aerolith.llm.bpe import load_encoder, round_trip
+from aerolith.llm.bpe import load_encoder, round_trip, text_of_ids, token_ids
 from aerolith.llm.language_id import identify, learn_dictionaries
 from aerolith.llm.packing import pack_documents
 from aerolith.llm.suffixes import common_prefixes, suffix_array
@@ -63,6 +63,13 @@ def test_encoding_matches_the_library(docs):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_separate_encoding_and_decoding_agree(docs):
+    ids = docs.withColumn("ids", token_ids(F.col("text"), VOCABULARY))
+    apart = ids.select("doc_id", "ids", text_of_ids(F.col("ids"), VOCABULARY).alias("decoded"))
+    together = round_trip(docs, VOCABULARY).select("doc_id", "ids", "decoded")
+    assert sorted(map(tuple, apart.collect()), key=str) == sorted(map(tuple, together.collect()), key=str)
+
+
 @pytest.mark.parametrize("percent, size, block", [(90, 3, 1 << 17), (80, 5, 1 << 17), (90, 3, 900)])
 def test_jaccard_join_matches_all_pairs(docs, monkeypatch, percent, size, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
