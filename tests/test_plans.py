@@ -1,6 +1,11 @@
 """Plan checks: work stays in the JVM and scans read only what is needed."""
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from aerolith.jobs import audited, medallion, reports
+from aerolith.operators.dedupe import disambiguate_keys
+from aerolith.sources.tables import read_table
 from helpers import DATA_DIR
 
 
@@ -29,8 +34,9 @@ def test_scans_are_pruned(spark):
 
 
 def test_windows_are_partitioned(spark):
-    root = f"{DATA_DIR}/sf0.001"
-    plan = _plan(audited.audited_flights(spark, root))
-    for line in plan.splitlines():
-        if "Window [" in line and "row_number" in line:
-            assert "partitionBy" not in line or "[]" not in line.split("partitionBy")[0]
+    """Numbering colliding ids gathers no rows in one task."""
+    flights = read_table(spark, f"{DATA_DIR}/sf0.001", "flights")
+    plan = _plan(disambiguate_keys(flights, "flight_id"))
+    assert "Window" in plan and "SinglePartition" not in plan
+    whole = flights.withColumn("n", F.row_number().over(Window.orderBy("_ord")))
+    assert "SinglePartition" in _plan(whole)  # what the check looks for
