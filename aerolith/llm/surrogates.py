@@ -4,7 +4,8 @@ A surrogate is a keyed permutation of the entity's letters and digits within
 their own classes, so it keeps script, case, length and punctuation. Equal
 entities get equal surrogates in every document, however they are punctuated,
 and different ones never collide, without any shared table. Known given names
-change places within their list, which keeps script and gender.
+change places within their list, which keeps script and gender. Email addresses
+grow by a last label that no real address has.
 """
 
 from __future__ import annotations
@@ -137,8 +138,8 @@ class Surrogates:
     def make(self, kind: str, value: str) -> str:
         if kind == "email":
             own, domain = value.split("@", 1)
-            # Reserved for examples: nobody's mail goes there.
-            return f"{self.reshape('email', own)}@{self.reshape('domain', domain.rpartition('.')[0])}.example"
+            # Reserved for examples: nobody's mail goes there. The last label counts, as mail.com is not mail.org.
+            return f"{self.reshape('email', own)}@{self.reshape('domain', domain)}.example"
         if kind == "address":
             parts = self.permute(kind, [int(x) for x in value.split(".")], [256] * 4)
             return ".".join(map(str, parts))

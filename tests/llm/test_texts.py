@@ -155,6 +155,14 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert len({made.of("phone", f"{n:03}") for n in range(1000)}) == 1000
 
 
+def test_addresses_at_different_top_level_domains_stay_distinct():
+    made = Surrogates("k")
+    emails = [f"bob@mail.{end}" for end in ("com", "org", "net", "de", "fr", "co.uk", "example")]
+    found = [made.of("email", e) for e in emails]
+    assert len(set(found)) == len(emails) and all(f.endswith(".example") for f in found)
+    assert made.of("email", "Bob@Mail.com").lower() == found[0]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert [f(none).count() for f in (jaccard_join.join_documents, repeats.remove_repeats,
