@@ -51,18 +51,22 @@ NAMES = re.compile(
     rf"|(?P<known>(?:{'|'.join(LIST_OF)}) {NAME_PART}))")
 NAME_SIGNS = [f"{x}{end}" for x in [*TITLES, *LIST_OF] for end in (" ", ". ")[:1 + (x in TITLES)]]
 NUMBER_SIGNS = re.compile(r"[@0-9]")
-NUMBERS = re.compile(r"""
-    (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?P<secret>\b(?:[0-9a-f]{32,}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,})\b)
-  | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]))
-  | (?P<account>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<card>(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]))
-  | (?P<person_id>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
-  | (?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|\d{2,4}[ .-](?=\d{2,4}[ .-]\d))
-       \d{2,}(?:[ .-]\d{2,}){0,5}(?![\w-]))
-""", re.VERBOSE)
-
-DATE = re.compile(r"\d{4}-\d\d-\d\d")
+SHORTEST_ACCOUNT = 15
+# Each kind is searched on its own, in this order: what one has taken is closed
+# to those behind it. Dates and times are no entities and only close their digits.
+NUMBERS = {kind: re.compile(pattern, re.VERBOSE) for kind, pattern in {
+    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "secret": r"\b(?:[0-9a-f]{32,}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,})\b",
+    "address": r"(?<!\d)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "moment": r"""(?<![\w-])\d{4}-\d\d-\d\d(?!-?\d)
+                | (?<![\w./])(?:0?[1-9]|[12]\d|3[01])([./])(?:0?[1-9]|[12]\d|3[01])\1(?:19|20)\d\d(?![./]?\d)
+                | (?:(?<![\w:.])|(?<=\d\dT))\d{1,2}:\d\d(?::\d\d(?:[.,]\d+)?)?(?![\d:])""",
+    "account": r"\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
+    "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "person_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "phone": r"""(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|\d{2,4}[ .-](?=\d{2,4}[ .-]\d))
+                 \d{2,}(?:[ .-]\d{2,}){0,5}(?![\w-])""",
+}.items()}
 
 
 def luhn(digits: list[int]) -> int:
@@ -155,24 +159,45 @@ class Surrogates:
         return self.reshape(kind, value, fixed=int(kind == "phone" and value.startswith("+")))
 
 
-def is_entity(kind: str, value: str) -> bool:
-    digits = sum(c.isdecimal() for c in value)
+def entity_in(kind: str, value: str) -> str:
+    """What of a match is an entity, from its start on; empty if nothing is."""
     if kind == "address":
         try:
-            return bool(ipaddress.ip_address(value))
+            return value if ipaddress.ip_address(value) else ""
         except ValueError:
-            return False
-    if kind == "account":
-        plain = value.replace(" ", "")
-        return account_remainder(plain[4:] + plain[:4]) == 1
-    return kind != "phone" or (9 <= digits <= 15 and DATE.match(value) is None)
+            return ""
+    if kind == "account":  # capitals behind an account look like more of it
+        while len(plain := value.replace(" ", "")) >= SHORTEST_ACCOUNT:
+            if account_remainder(plain[4:] + plain[:4]) == 1:
+                return value
+            value = value.rpartition(" ")[0]
+        return ""
+    return value if kind != "phone" or 9 <= sum(c.isdecimal() for c in value) <= 15 else ""
+
+
+def find_numbers(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all entities but names."""
+    found = []
+    for kind, pattern in NUMBERS.items():
+        if kind == "email" and "@" not in text:
+            continue
+        parts, done, start = [], 0, 0
+        while m := pattern.search(text, start):
+            a, b = m.start(), m.start() + len(entity_in(kind, m[0]))
+            start = max(b, a + 1)  # another may begin inside a match that was none
+            if b > a:
+                parts += [text[done:a], "\0" * (b - a)]
+                done = b
+                if kind != "moment":
+                    found.append((a, b, kind))
+        if parts:
+            text = "".join([*parts, text[done:]])
+    return found
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlaps."""
-    found = []
-    if NUMBER_SIGNS.search(text):
-        found += [(*m.span(), m.lastgroup) for m in NUMBERS.finditer(text) if is_entity(m.lastgroup, m[0])]
+    found = find_numbers(text) if NUMBER_SIGNS.search(text) else []
     if any(sign in text for sign in NAME_SIGNS):
         found += [(*m.span(m.lastgroup), "name") for m in NAMES.finditer(text)]
     kept, end = [], 0

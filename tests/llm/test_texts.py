@@ -18,7 +18,7 @@ from aerolith.llm.bpe import load_encoder, round_trip, text_of_ids, token_ids
 from aerolith.llm.language_id import identify, learn_dictionaries
 from aerolith.llm.packing import pack_documents
 from aerolith.llm.suffixes import common_prefixes, suffix_array
-from aerolith.llm.surrogates import Surrogates, replace_entities
+from aerolith.llm.surrogates import Surrogates, find_entities, replace_entities
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, source string, ids string, row string"
@@ -163,6 +163,20 @@ def test_addresses_at_different_top_level_domains_stay_distinct():
     assert made.of("email", "Bob@Mail.com").lower() == found[0]
 
 
+# Log lines made up for the test.
+@pytest.mark.parametrize("text, expected", [
+    ("2024-01-02 10:00:00 192.168.0.1 GET /", ["192.168.0.1"]),
+    ("2024-01-02 192.168.0.1", ["192.168.0.1"]),
+    ("port 8080 192.168.10.25 closed by 10.0.0.7.", ["192.168.10.25", "10.0.0.7"]),
+    ("02.01.2024 10:30 200 1234 10.20.30.40", ["10.20.30.40"]),
+    ("2024-01-02 2024-01-03 10:00 555-010-4567", ["555-010-4567"]),
+    ("DE89 3704 0044 0532 0130 00 PAID", ["DE89 3704 0044 0532 0130 00"]),
+    ("2024-01-02T10:00:00.123 build 1.2.3.4.5", []),
+])
+def test_entities_behind_other_numbers_are_found(text, expected):
+    assert [text[a:b] for a, b, _ in find_entities(text)] == expected
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert [f(none).count() for f in (jaccard_join.join_documents, repeats.remove_repeats,
