@@ -3,7 +3,7 @@
 A surrogate is a keyed permutation of the entity's letters and digits within
 their own classes, so it keeps script, case, length and punctuation. Equal
 entities get equal surrogates in every document, however they are punctuated,
-and different ones never collide, without any shared table. Known given names
+and different ones never collide, without any shared table. Listed names
 change places within their list, which keeps script and gender. Email addresses
 grow by a last label that no real address has.
 """
@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.llm.names import FAMILY_FIRST, FAMILY_NAMES, GIVEN_NAMES, LINKS, TITLES
+
 ENTITIES = "array<struct<start: int, length: int, kind: string, surrogate: string>>"
 
 # Characters that stand in for each other: vowels, consonants and digits, then
@@ -31,25 +33,33 @@ CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "àáâãäåæèéê
                (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3)))]
 HEX = "0123456789abcdef"
 
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): ["Alice", "Carmen", "Charlotte", "Claire", "Elena", "Emily", "Emma", "Hannah", "Isabella",
-                          "Julia", "Laura", "Lucía", "Maria", "María", "Olivia", "Sarah", "Sofia", "Sophie"],
-    ("latin", "male"): ["Alexander", "Carlos", "Daniel", "David", "François", "Hans", "James", "Javier", "John",
-                        "José", "Jürgen", "Louis", "Lucas", "Michael", "Pierre", "Robert", "Thomas", "William"],
-    ("cyrillic", "female"): ["Анна", "Елена", "Мария", "Наталья", "Ольга", "Татьяна"],
-    ("cyrillic", "male"): ["Александр", "Алексей", "Дмитрий", "Иван", "Михаил", "Сергей"],
-}
-# Titles that stand before a person's name.
-TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora",
-          "Sr", "Sra", "Господин", "Госпожа"]
-LIST_OF = {name: names for names in GIVEN_NAMES.values() for name in names}
-
-NAME_PART = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
-NAMES = re.compile(
-    rf"\b(?:(?:{'|'.join(TITLES)})\b\.? (?P<titled>{NAME_PART}(?: {NAME_PART}){{0,2}})"
-    rf"|(?P<known>(?:{'|'.join(LIST_OF)}) {NAME_PART}))")
-NAME_SIGNS = [f"{x}{end}" for x in [*TITLES, *LIST_OF] for end in (" ", ". ")[:1 + (x in TITLES)]]
+LIST_OF = {name: group for group, names in [*GIVEN_NAMES.items(), *FAMILY_NAMES.items()] for name in names}
+LEADING = {name for script in FAMILY_FIRST for name in FAMILY_NAMES[script]}
+CASED = [name for (script, _), names in GIVEN_NAMES.items() if script not in FAMILY_NAMES for name in names]
+
+
+def one_of(names: list[str]) -> str:
+    return f"(?:{'|'.join(sorted(names, key=len, reverse=True))})"
+
+
+def uncased_name(script: str) -> str:
+    """Matches a full name in a script without capitals."""
+    given = [name for (of, _), names in GIVEN_NAMES.items() if of == script for name in names]
+    family = FAMILY_NAMES[script]
+    if script in FAMILY_FIRST:  # Korean parts words by spaces, the others do not
+        return rf"{r'(?<!\w)' if script == 'korean' else ''}{one_of(family)}[ \u3000]?{one_of(given)}"
+    return rf"(?<!\w){one_of(given)}(?: {one_of(given)})* {one_of([*family, *given])}(?!\w)"
+
+
+SMALL = "".join(c for c in map(chr, range(0x530)) if c.islower())
+NAME_PART = rf"[^\W\d_{SMALL}][^\W\d_]+(?:[-'’][^\W\d_]+)*"
+LINKED_PART = rf"(?:(?:[^\W\d_{SMALL}]\.|{'|'.join(LINKS)}) )*{NAME_PART}"
+TITLED = re.compile(rf"\b{one_of(TITLES)}\b\.? (?P<name>{LINKED_PART}(?: {LINKED_PART}){{0,2}})")
+TITLE_SIGNS = [f"{title}{end}" for title in TITLES for end in (" ", ". ")]
+GIVEN = re.compile(rf"[{''.join(sorted({name[0] for name in CASED}))}](?<![\w-].)[^\W\d_]+(?=[ -])")
+BEHIND_GIVEN = re.compile(rf"(?:-{NAME_PART})? (?:(?:[^\W\d_{SMALL}]\.|{'|'.join(LINKS)}) )*(?P<part>{NAME_PART})")
+UNCASED_SIGN = re.compile(r"[\u0590-\u06ff\u0900-\u097f\u3041-\u9fff\uac00-\ud7a3]")
+UNCASED = re.compile("|".join(map(uncased_name, FAMILY_NAMES)))
 NUMBER_SIGNS = re.compile(r"[@0-9]")
 SHORTEST_ACCOUNT = 15
 # Each kind is searched on its own, in this order: what one has taken is closed
@@ -57,7 +67,9 @@ SHORTEST_ACCOUNT = 15
 NUMBERS = {kind: re.compile(pattern, re.VERBOSE) for kind, pattern in {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\b(?:[0-9a-f]{32,}|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,})\b",
-    "address": r"(?<!\d)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "address": r"""(?<!\d)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)
+                 | (?<![\w:.])(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe[89ab][0-9a-f]):(?:[0-9A-Fa-f]{0,4}:){1,6}
+                   (?:[0-9A-Fa-f]{1,4}|(?<=::))(?!\w|:\w|\.\d)""",
     "moment": r"""(?<![\w-])\d{4}-\d\d-\d\d(?!-?\d)
                 | (?<![\w./])(?:0?[1-9]|[12]\d|3[01])([./])(?:0?[1-9]|[12]\d|3[01])\1(?:19|20)\d\d(?![./]?\d)
                 | (?:(?<![\w:.])|(?<=\d\dT))\d{1,2}:\d\d(?::\d\d(?:[.,]\d+)?)?(?![\d:])""",
@@ -65,7 +77,11 @@ NUMBERS = {kind: re.compile(pattern, re.VERBOSE) for kind, pattern in {
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "person_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"""(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?|\d{2,4}[ .-](?=\d{2,4}[ .-]\d))
-                 \d{2,}(?:[ .-]\d{2,}){0,5}(?![\w-])""",
+                 \d{2,}(?:[ .-]\d{2,}){0,5}(?![\w-])
+               | (?<![\w+])(?<!\d[.,-])(?:
+                   0\d{1,5}[ /.-]\d{3,9} | \(0\d{1,5}\)[ ]?\d{3,9} | [2-9]\d\d[ .-][2-9]\d{6} | [6-9]\d{4}[ -]\d{5}
+                 | 00[1-9]\d{7,9} | 0[1-9]\d{7,10} | 1?[2-9]\d\d[2-9]\d{6} | [6-9]\d{8,9} | 1[3-9]\d{9} | 8\d{10}
+                 | [1-9]\d9\d{8})(?![\w-]|[.,]\d)""",
 }.items()}
 
 
@@ -80,14 +96,24 @@ def account_remainder(value: str) -> int:
     return int("".join(str(int(c, 36)) for c in value)) % 97
 
 
+def listed_parts(word: str) -> list[str]:
+    """The listed names that a word consists of: one, or a family and a given
+    name written together. Empty for other words."""
+    if word in LIST_OF:
+        return [word]
+    return next(([word[:i], word[i:]] for i in range(1, min(len(word), 4))
+                 if word[:i] in LEADING and word[i:] in LIST_OF), [])
+
+
 class Surrogates:
     """Surrogates under one key."""
 
     def __init__(self, key: str):
         self.key = key.encode()
         self.place = {c: (i, j) for i, s in enumerate(CLASSES) for j, c in enumerate(s)}
-        self.shuffled = {g: sorted(names, key=lambda n: self.stream(f"list {n}", 8)) for g, names in GIVEN_NAMES.items()}
-        self.next_name = {a: b for s in self.shuffled.values() for a, b in zip(s, s[1:] + s[:1], strict=True)}
+        shuffled = [sorted(names, key=lambda n: self.stream(f"list {n}", 8))
+                    for names in [*GIVEN_NAMES.values(), *FAMILY_NAMES.values()]]
+        self.next_name = {a: b for s in shuffled for a, b in zip(s, s[1:] + s[:1], strict=True)}
         self.of = lru_cache(maxsize=100_000)(self.make)
 
     def stream(self, message: str, length: int) -> bytes:
@@ -123,13 +149,15 @@ class Surrogates:
     def name(self, value: str) -> str:
         """Each part on its own, so that a surname alone still refers to the same person."""
         def part(word: str) -> str:
-            if word in self.next_name:
-                return self.next_name[word]
+            if word in LINKS:
+                return word
+            if known := listed_parts(word):
+                return "".join(self.next_name[w] for w in known)
             new = self.reshape("name", word)
-            while new in self.next_name:  # a list's name belongs to another person
+            while listed_parts(new):  # a list's name belongs to another person
                 new = self.reshape("name", new)
             return new
-        return re.sub(r"[^ '’-]+", lambda m: part(m[0]), value)
+        return re.sub(r"[^ \u3000'’-]+", lambda m: part(m[0]), value)
 
     def card(self, value: str) -> str:
         """Valid numbers stay valid and invalid ones invalid."""
@@ -144,6 +172,11 @@ class Surrogates:
             own, domain = value.split("@", 1)
             # Reserved for examples: nobody's mail goes there. The last label counts, as mail.com is not mail.org.
             return f"{self.reshape('email', own)}@{self.reshape('domain', domain)}.example"
+        if kind == "address" and ":" in value:
+            # The first group tells the kind of network and, like a country code, nobody's identity.
+            first, *rest = (int(x, 16) for x in ipaddress.ip_address(value).exploded.split(":"))
+            groups = [first, *self.permute(kind, rest, [65536] * 7)]
+            return str(ipaddress.ip_address(":".join(f"{x:x}" for x in groups)))
         if kind == "address":
             parts = self.permute(kind, [int(x) for x in value.split(".")], [256] * 4)
             return ".".join(map(str, parts))
@@ -195,13 +228,32 @@ def find_numbers(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def find_names(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of names behind a title or with a listed given name."""
+    found = []
+    if any(sign in text for sign in TITLE_SIGNS):
+        found += [(*m.span("name"), "name") for m in TITLED.finditer(text)]
+    done = 0
+    for m in GIVEN.finditer(text):
+        if m.start() < done:  # a further given name of the same person
+            continue
+        last, end = m[0], m.end()
+        while last in LIST_OF and (more := BEHIND_GIVEN.match(text, end)):
+            last, end = more["part"], more.end()
+        if end > m.end():
+            found.append((m.start(), end, "name"))
+            done = end
+    if UNCASED_SIGN.search(text):
+        found += [(*m.span(), "name") for m in UNCASED.finditer(text)]
+    return found
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlaps."""
     found = find_numbers(text) if NUMBER_SIGNS.search(text) else []
-    if any(sign in text for sign in NAME_SIGNS):
-        found += [(*m.span(m.lastgroup), "name") for m in NAMES.finditer(text)]
+    found += find_names(text)
     kept, end = [], 0
-    for a, b, kind in sorted(found):
+    for a, b, kind in sorted(found, key=lambda x: (x[0], -x[1])):
         if a >= end:
             kept.append((a, b, kind))
             end = b
@@ -219,7 +271,7 @@ def replace_entities(text: Column, key: str) -> Column:
     length in the original, kind and surrogate.
 
     Kinds are email, secret, address (IP), account (IBAN), card, person_id,
-    phone and name (after a title or with a common given name). A null text
+    phone and name (after a title or with a listed given name). A null text
     stays null without entities; a text without entities stays as it is.
     """
     if not key:

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from aerolith.llm import jaccard_join, repeats
 from aerolith.llm.bpe import load_encoder, round_trip, text_of_ids, token_ids
 from aerolith.llm.language_id import identify, learn_dictionaries
+from aerolith.llm.names import FAMILY_FIRST, FAMILY_NAMES, GIVEN_NAMES
 from aerolith.llm.packing import pack_documents
 from aerolith.llm.suffixes import common_prefixes, suffix_array
 from aerolith.llm.surrogates import Surrogates, find_entities, replace_entities
@@ -177,6 +178,30 @@ def test_entities_behind_other_numbers_are_found(text, expected):
     assert [text[a:b] for a, b, _ in find_entities(text)] == expected
 
 
+# People and numbers made up for the test.
+@pytest.mark.parametrize("text, expected", [
+    ("Yesterday Jennifer Brown met Peter Müller.", ["Jennifer Brown", "Peter Müller"]),
+    ("Mary Jane Watson, John F. Kerr and Ludwig van Hoven", ["Mary Jane Watson", "John F. Kerr", "Ludwig van Hoven"]),
+    ("Звонил Николай Петров, Γιώργος Παππάς", ["Николай Петров", "Γιώργος Παππάς"]),
+    ("昨天王伟和田中太郎 / 김민수는 / فاطمة المصري / דוד כהן / अमित शर्मा।",
+     ["王伟", "田中太郎", "김민수", "فاطمة المصري", "דוד כהן", "अमित शर्मा"]),
+    ("call 5552345678, 030 1234567 or 015123456789", ["5552345678", "030 1234567", "015123456789"]),
+    ("10:00:00 2001:db8::1: up, fe80::a1%eth0", ["2001:db8::1", "fe80::a1"]),
+    ("Peter said a[1::2] took 1704189600 or 0.5552345678 s, std::dead", []),
+])
+def test_names_phones_and_addresses_in_many_forms(text, expected):
+    assert [text[a:b] for a, b, _ in find_entities(text)] == expected
+
+
+def test_listed_names_change_places_one_to_one():
+    names = [n for group in [*GIVEN_NAMES.values(), *FAMILY_NAMES.values()] for n in group]
+    names += {f + g for s in FAMILY_FIRST for f in FAMILY_NAMES[s] for k in GIVEN_NAMES if k[0] == s for g in GIVEN_NAMES[k]}
+    made = Surrogates("k")
+    found = {made.of("name", n) for n in names}
+    assert len(found) == len(names) and found == set(names)
+    assert made.of("address", "2001:db8::1") == made.of("address", "2001:DB8:0::0:1") != made.of("address", "2001:db8::2")
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert [f(none).count() for f in (jaccard_join.join_documents, repeats.remove_repeats,
