@@ -40,28 +40,45 @@ def fixed2(c: Column | str) -> Column:
     return F.when(x.isNull(), F.lit("nan")).otherwise(F.format_string("%.2f", round_half_even(x, 2)))
 
 
-def stable(total: Column) -> Column:
-    """A sum to 13 significant digits, which do not depend on the order in
-    which its terms were added."""
-    return F.format_string("%.12e", total).cast("double")
+# Amounts below the limit with at most ten decimal places are summed as exact
+# decimals, up to 10**12 of them without overflow. Beyond it, doubles have no units.
+EXACT_BELOW = 1e16
+EXACT_TYPE = "decimal(38,10)"
 
 
-def money_sum(c: Column | str) -> Column:
-    """Sum of amounts of any size; null when no values."""
-    total = F.sum(_c(c))
-    return F.when(total.isNotNull(), stable(total))
+def money_part(c: Column | str) -> Column:
+    """Aggregate ``_amount`` for sums that may be summed again: the exact total
+    of ordinary amounts and, apart from it, that of amounts too large or too
+    finely divided for it. Both are null without values."""
+    x = _c(c)
+    exact = F.when(F.abs(x) < EXACT_BELOW, x.try_cast(EXACT_TYPE))
+    fits = F.coalesce(exact.cast("double") == x, F.lit(False))
+    return F.struct(F.sum(F.when(fits, exact)).cast(EXACT_TYPE).alias("exact"),
+                    F.sum(F.when(~fits, x)).alias("rest")).alias("_amount")
 
 
-def money_avg(c: Column | str) -> Column:
-    """Mean of amounts; null when no values."""
-    return money_sum(c) / F.count(_c(c))
+def money_parts() -> Column:
+    """Aggregate ``_amount`` of parts summed before."""
+    return F.struct(F.sum("_amount.exact").cast(EXACT_TYPE).alias("exact"),
+                    F.sum("_amount.rest").alias("rest")).alias("_amount")
 
 
-def money_part(c: Column | str) -> Column:
-    """Aggregate ``_amount`` for sums that are summed again later."""
-    return F.sum(_c(c)).alias("_amount")
+def _total(part: Column) -> Column:
+    # 13 digits of a sum of doubles do not depend on the order of its terms.
+    rest = F.when(part["rest"].isNotNull(), F.format_string("%.12e", part["rest"]).cast("double"))
+    return F.coalesce(part["exact"].cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
 
 
 def money_total() -> Column:
-    """Total of ``_amount``; 0 when it is null."""
-    return stable(F.coalesce("_amount", F.lit(0.0)))
+    """Total of ``_amount``; 0 when nothing was summed."""
+    return _total(F.col("_amount"))
+
+
+def money_sum(c: Column | str) -> Column:
+    """Sum of amounts of any size; null when no values."""
+    return F.when(F.count(_c(c)) > 0, _total(money_part(c)))
+
+
+def money_avg(c: Column | str) -> Column:
+    """Mean of amounts; null when no values."""
+    return money_sum(c) / F.nullif(F.count(_c(c)), F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.numeric import money_part, money_total, money_sum, round_half_even
+from aerolith.functions.numeric import money_part, money_parts, money_total, money_sum, round_half_even
 from aerolith.jobs import audited as audited_jobs
 from aerolith.jobs import medallion as med
 from aerolith.jobs.common import load, report_round
@@ -19,7 +19,7 @@ from aerolith.plans import audited as audited_plan
 
 
 def booking_revenue(fact_payments: DataFrame) -> DataFrame:
-    """Per booking id: exact parts of its valid payment total and the count of
+    """Per booking id: its valid payment total in parts and the count of
     valid payments."""
     return (fact_payments.filter(F.col("is_valid_payment") & F.col("booking_id").isNotNull())
             .groupBy("booking_id")
@@ -43,7 +43,7 @@ def kpi_route_revenue(spark: SparkSession, root: str) -> DataFrame:
     per_route = (fb.filter(F.col("source").isNotNull() & F.col("destination").isNotNull())
                  .join(rev, "booking_id", "left")
                  .groupBy("source", "destination")
-                 .agg(F.count(F.lit(1)).alias("bookings"), F.sum("_amount").alias("_amount"))
+                 .agg(F.count(F.lit(1)).alias("bookings"), money_parts())
                  .withColumn("revenue", money_total()))
     # Ranks run over the route table (one row per route), not over bookings.
     return per_route.select(
@@ -91,7 +91,7 @@ def kpi_airline_revenue(spark: SparkSession, root: str) -> DataFrame:
     return (fb.join(rev, "booking_id", "left").groupBy("airline")
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.count_if(F.col("_paid") > 0).alias("paid_bookings"),
-                 F.sum("_amount").alias("_amount"))
+                 money_parts())
             .select("airline", "bookings", "paid_bookings", money_total().alias("revenue")))
 
 
@@ -163,7 +163,7 @@ def passenger_booking_summary(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("amount").isNotNull() & F.col("booking_id").isNotNull())
             .groupBy("booking_id").agg(money_part("amount")))
     revenue = (pairs.join(paid, "booking_id").groupBy("passenger_id")
-               .agg(F.sum("_amount").alias("_amount")))
+               .agg(money_parts()))
     return (passengers.join(counts, "passenger_id", "left").join(revenue, "passenger_id", "left")
             .select("passenger_id",
                     F.coalesce(F.col("bookings"), F.lit(0)).cast("long").alias("bookings"),

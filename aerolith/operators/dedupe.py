@@ -62,7 +62,13 @@ def number_within_key(df: DataFrame, keys: Sequence[str], name: str = "_n",
     partitioning also serves the numbering window.
     """
     keys = list(keys)
-    blocked = df.withColumn("_block", F.shiftright(F.col(ORD), block_bits))
+    # Ordinals are places in the source, or plain numbers.
+    place = F.col(ORD)
+    if df.schema[ORD].dataType.typeName() == "struct":
+        block = F.struct(place["file"], F.shiftright(place["row"], block_bits))
+    else:
+        block = F.shiftright(place, block_bits)
+    blocked = df.withColumn("_block", block)
     counts = blocked.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_cnt"))
     w_off = Window.partitionBy(*keys).orderBy("_block")
     offsets = counts.withColumn("_offset", F.sum("_cnt").over(w_off) - F.col("_cnt")).drop("_cnt")
@@ -108,8 +114,19 @@ def dedupe_exact(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = data_columns(df)
     groups = df.groupBy(*cols).agg(F.min(ORD).alias(ORD), F.count(F.lit(1)).alias("_copies"))
-    kept = groups.select(*cols, ORD)
-    dropped = (groups.filter(F.col("_copies") > 1)
-               .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
-               .drop("_copy"))
-    return kept, dropped
+    return groups.select(*cols, ORD), repeat_rows(groups.withColumn("_copies", F.col("_copies") - 1), "_copies").select(*cols)
+
+
+def repeat_rows(df: DataFrame, times: str, block: int = 1 << 16) -> DataFrame:
+    """Each row as often as its column ``times`` says.
+
+    A row repeated very often first becomes one row per ``block`` copies.
+    These are dealt over all tasks, so none writes more copies than a few
+    blocks hold.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = (df.filter(F.col(times) > 0)
+              .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(block).cast("long"))))
+              .repartition(tasks, "_from", *df.columns))
+    here = F.least(F.lit(block).cast("long"), F.col(times) - F.col("_from")).cast("int")
+    return starts.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), here))).drop("_from", "_copy")

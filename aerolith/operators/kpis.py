@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.numeric import money_avg, money_sum, round_half_even
+from aerolith.operators.stats import exact_quantiles
 
 OVERALL_LABELS = ["Average Flight Duration (hrs)", "Median Flight Duration (hrs)",
                   "Min Duration (hrs)", "Max Duration (hrs)", "Overnight Flights", "Total Flights"]
@@ -28,13 +29,12 @@ def _metric_rows(one_row: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 # ------------------------------------------------------------ audited KPIs
 
 def kpi_overall_duration(flights: DataFrame) -> DataFrame:
-    """Mean, median, min and max duration, overnight flights and total flights,
-    all from one aggregation pass."""
+    """Mean, median, min and max duration, overnight flights and total flights."""
     d = "duration_hours"
-    row = flights.agg(F.avg(d).alias("_avg"), F.percentile(F.col(d), 0.5).alias("_median"),
-                      F.min(d).alias("_min"), F.max(d).alias("_max"),
+    row = flights.agg(F.avg(d).alias("_avg"), F.min(d).alias("_min"), F.max(d).alias("_max"),
                       F.count_if(F.col("is_overnight")).alias("_overnight"),
                       F.count(F.lit(1)).alias("_total"))
+    row = row.crossJoin(F.broadcast(exact_quantiles(flights, d, [0.5]).toDF("_median")))  # one row each
     return _metric_rows(row, list(zip(OVERALL_LABELS,
                                       ["_avg", "_median", "_min", "_max", "_overnight", "_total"])))
 
@@ -137,13 +137,12 @@ def approx_quantiles(flights: DataFrame, value: str = "duration_hours",
 
 
 def describe_numeric(df: DataFrame, value: str) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max, in one pass."""
-    return df.agg(F.count(value).alias("count"), F.avg(value).alias("mean"),
-                  F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
-                  F.percentile(F.col(value), [0.25, 0.5, 0.75]).alias("_q"),
-                  F.max(value).alias("max")
-                  ).select("count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
-                           F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    """Count, mean, sample deviation, min, interpolated quartiles and max."""
+    row = df.agg(F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+                 F.min(value).alias("min"), F.max(value).alias("max"))
+    quartiles = exact_quantiles(df, value, [0.25, 0.5, 0.75]).toDF("p25", "p50", "p75")
+    return row.crossJoin(F.broadcast(quartiles)).select(  # one row each
+        "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 # ------------------------------------------------------------ gold KPIs

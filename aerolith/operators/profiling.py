@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.operators.stats import quantiles_by_name
 from aerolith.sources.tables import REQUIRED_COLUMNS, data_columns
 
 
@@ -149,15 +150,19 @@ def describe_columns(df: DataFrame) -> DataFrame:
     if numeric:
         stats = df.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
                                   F.min(c).cast("double").alias("min"),
-                                  F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias("q"),
                                   F.max(c).cast("double").alias("max")).alias(c)
                          for c in numeric])
         num = stats.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"{c}.mean").alias("mean"),
                      F.col(f"{c}.std").alias("std"), F.col(f"{c}.min").alias("min"),
-                     F.col(f"{c}.q")[0].alias("p25"), F.col(f"{c}.q")[1].alias("p50"),
-                     F.col(f"{c}.q")[2].alias("p75"), F.col(f"{c}.max").alias("max"))
+                     F.col(f"{c}.max").alias("max"))
             for c in numeric])).alias("s")).select("s.*")
+        values = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in numeric
+        ])).alias("s")).select("s.*")
+        quartiles = quantiles_by_name(values, [0.25, 0.5, 0.75]).select(
+            F.col("name").alias("column_name"), *[F.col("quantiles")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])])
+        num = num.join(quartiles, "column_name", "left")
     else:
         num = df.sparkSession.createDataFrame(
             [], "column_name string, mean double, std double, min double, p25 double, "

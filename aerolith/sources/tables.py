@@ -2,23 +2,19 @@
 
 "The first row" of a key means sheet order: earlier files (by path) first,
 then earlier rows within a file. Spark has no row order, so every reader
-attaches ``_ord``, a unique, non-null 64-bit ordinal built from the file's
-position in the sorted file list and the Parquet row index. It travels with
-the rows through every job and is never published.
+attaches ``_ord``, a unique, non-null struct of the file and the row's number
+in it, whose order is that of the source. It takes no list of files, however
+many there are. It travels with the rows through every job and is never
+published.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import urlparse
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 ORD = "_ord"
-ROW_BITS = 40  # up to 2^40 rows per file, 2^23 files per table
 
 # Required columns of each raw input, in sheet order.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
@@ -33,12 +29,6 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
 }
 
 
-def _path_key(path: str) -> str:
-    """A file path without scheme and authority, as both path spellings agree on it."""
-    parsed = urlparse(path)
-    return parsed.path if parsed.scheme else path
-
-
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet``, file or folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -55,47 +45,21 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = True)
         df = spark.read.parquet(path)
     except AnalysisException as err:
         raise FileNotFoundError(f"input table {name!r} not found at {path}") from err
-    return with_source_order(df) if ordered else df
+    return with_source_order(df, path) if ordered else df
 
 
-def _spellings(path: str) -> list[str]:
-    """The ways a file path may be spelled by Spark (``file:///x`` or ``file:/x``)."""
-    out = [path]
-    if path.startswith("file:///"):
-        out.append("file:/" + path[len("file:///"):])
-    elif path.startswith("file:/") and not path.startswith("file://"):
-        out.append("file:///" + path[len("file:/"):])
-    return out
+def source_order(file: Column, row: Column, table: str = "") -> Column:
+    """``_ord`` from a row's file and its number there. What a path has up to
+    the ``table``'s own name says nothing about the order, and is left out."""
+    below = F.instr(file, table) if table else F.lit(0)
+    name = F.when(below > 0, F.substring(file, below + len(table), F.length(file))).otherwise(file)
+    return F.struct(name.alias("file"), row.cast("long").alias("row"))
 
 
-def with_file_order(df: DataFrame, files: Sequence[str], path: str, row: str) -> DataFrame:
-    """Replace the columns ``path`` and ``row`` with ``_ord``: the file's
-    position in the sorted list of ``files``, then the row's number.
-
-    The list joins as a table of known size, so Spark broadcasts it only
-    while it is small.
-    """
-    order = {k: i for i, k in enumerate(sorted({_path_key(f) for f in files}))}
-    entries = {spelling: order[_path_key(f)] for f in files for spelling in _spellings(f)}
-    index = df.sparkSession.createDataFrame(pa.table({
-        "_listed": pa.array(entries.keys(), pa.string()),
-        "_file_no": pa.array(entries.values(), pa.int64())}))
-    # A file outside the list would mix up the order of its rows.
-    file_no = F.coalesce("_file_no", F.raise_error(
-        F.concat(F.lit("file not listed: "), F.col(path))).cast("long"))
-    return (df.join(index, F.col(path) == F.col("_listed"), "left")
-            .withColumn(ORD, F.shiftleft(file_no, ROW_BITS) + F.col(row))
-            .drop(path, row, "_listed", "_file_no"))
-
-
-def with_source_order(df: DataFrame) -> DataFrame:
-    """Attach ``_ord`` (file position, then row index) to a fresh file scan."""
-    files = df.inputFiles()
-    row = F.col("_metadata.row_index").cast("long")
-    if len(files) <= 1:
-        return df.withColumn(ORD, row)
-    placed = df.select("*", F.col("_metadata.file_path").alias("_path"), row.alias("_row"))
-    return with_file_order(placed, files, "_path", "_row")
+def with_source_order(df: DataFrame, path: str) -> DataFrame:
+    """Attach ``_ord`` (file, then row) to a fresh scan of the table at ``path``."""
+    return df.withColumn(ORD, source_order(F.col("_metadata.file_path"), F.col("_metadata.row_index"),
+                                           f"/{path.rpartition('/')[2]}"))
 
 
 def data_columns(df: DataFrame) -> list[str]:

@@ -12,7 +12,9 @@ from aerolith.streaming.sources import stream_table
 
 
 @pytest.mark.parametrize("amounts, total", [([4e-7] * 10, 4e-6), ([4e-7], 4e-7), ([9e29] * 200, 1.8e32),
-                                            ([0.1] * 3, 0.3), ([None], None)])
+                                            ([0.1] * 3, 0.3), ([None], None), ([123456789012.34], 123456789012.34),
+                                            ([1234567890123456.0, 1.0], 1234567890123457.0),
+                                            ([99999999999.99, 0.02] * 500, 50000000000005.0)])
 def test_money_sum(spark, amounts, total):
     df = spark.createDataFrame([(a,) for a in amounts], "amount double")
     assert df.agg(money_sum("amount")).first()[0] == total

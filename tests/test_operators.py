@@ -3,10 +3,12 @@ including null keys, exact copies and one hot key."""
 
 import random
 
+import numpy as np
 import pytest
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aerolith.operators import dedupe, stats
 from aerolith.sources.tables import ORD
@@ -96,6 +98,27 @@ def test_exact_quantiles_interpolate(spark):
     assert list(stats.exact_quantiles(empty, "v", [0.5]).collect()[0]) == [None]
 
 
+@pytest.mark.parametrize("shape", ["spread", "ties", "heavy tail", "one", "negative"])
+def test_quantiles_match_numpy(spark, shape):
+    rng = np.random.default_rng(2)
+    values = {"spread": rng.standard_normal(5000), "ties": rng.integers(0, 4, 3000).astype(float),
+              "heavy tail": np.append(rng.random(3000) * 10.0 ** rng.integers(-9, 30, 3000), 0.0),
+              "one": np.array([7.5]), "negative": -rng.random(1500)}[shape]
+    rows = [("a", float(v)) for v in values] + [("b", 1.0), ("b", 2.0), ("c", None)]
+    qs = [0, 0.01, 0.25, 0.5, 0.75, 1]
+    got = {r[0]: r[1] for r in stats.quantiles_by_name(spark.createDataFrame(rows, "name string, value double"), qs).collect()}
+    assert set(got) == {"a", "b"} and got["b"] == [1, 1.01, 1.25, 1.5, 1.75, 2]
+    assert np.allclose(got["a"], np.quantile(values, qs), rtol=1e-12)
+
+
+def test_a_million_copies_are_written_by_several_tasks(spark):
+    row = spark.createDataFrame([("a", 1_000_000), ("b", 0), (None, 3)], "k string, n long")
+    copies = dedupe.repeat_rows(row, "n").groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count_if(F.col("k") == "a").alias("a"), F.count("*").alias("all")).collect()
+    assert sum(r["a"] for r in copies) == 1_000_000 and sum(r["all"] for r in copies) == 1_000_003
+    assert max(r["a"] for r in copies) < 500_000
+
+
 def test_revenue_kpi_with_only_invalid_amounts(spark):
     from aerolith.operators.kpis import kpi_revenue_by_method
     df = spark.createDataFrame([("UPI", 10.0), ("UPI", None), ("Voucher", None), (None, 5.0)],
