@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolith.jobs import audited, medallion, profiling, reports, workbooks
+from aerolith.jobs import audited, medallion, profiling, reports, reviews, workbooks
+from aerolith.streaming import gold
 from aerolith.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -69,6 +70,12 @@ JOBS: dict[str, Job] = {
     "route_matrix": reports.route_matrix,
     "kpi_monthly_traffic": reports.kpi_monthly_traffic,
     "passenger_booking_summary": reports.passenger_booking_summary,
+    # reviews for data stewards
+    "overlapping_trips": reviews.overlapping_trips,
+    "passenger_conflict_review": reviews.passenger_conflict_review,
+    "discarded_amendments": reviews.discarded_amendments,
+    "recovered_flight_durations": reviews.recovered_flight_durations,
+    "late_flight_entries": reviews.late_flight_entries,
     # profiling and checks
     "validate_input_schemas": profiling.validate_input_schemas,
     "table_shapes": profiling.table_shapes,
@@ -87,5 +94,6 @@ JOBS: dict[str, Job] = {
     "stream_revenue_by_method": streaming.stream_revenue_by_method,
     "stream_booking_status_counts": streaming.stream_booking_status_counts,
     "silver_incremental_merge": streaming.silver_incremental_merge,
+    "gold_incremental_refresh": gold.gold_incremental_refresh,
     "stream_bronze_ingest": streaming.stream_bronze_ingest,
 }

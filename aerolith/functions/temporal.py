@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerolith.functions.numeric import round_half_even
 
-# 12-hour clock: hour 1-12, minutes and seconds of one or two digits, white
-# space, then AM or PM in any case. 24-hour clock: hour 0-23.
-CLOCK_12H = r"^(?i)(1[0-2]|0[1-9]|[1-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])\s+([AP]M)$"
-CLOCK_24H = r"^(2[0-3]|[01][0-9]|[0-9]):([0-5][0-9]|[0-9]):([0-5][0-9]|[0-9])$"
+# What each part of a time format stands for. Doubled letters want both digits.
+FORMAT_PARTS = {
+    "h": "1[0-2]|0[1-9]|[1-9]", "hh": "1[0-2]|0[1-9]", "H": "2[0-3]|[01][0-9]|[0-9]", "HH": "2[0-3]|[01][0-9]",
+    "m": "[0-5][0-9]|[0-9]", "mm": "[0-5][0-9]", "s": "[0-5][0-9]|[0-9]", "ss": "[0-5][0-9]",
+    "a": "[AaPp][Mm]", "yyyy": "[0-9]{4}", "MM": "0[1-9]|1[0-2]", "dd": "0[1-9]|[12][0-9]|3[01]",
+}
+CLOCK_FORMATS = ["h:m:s a", "H:m:s"]
 
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_DAY = 86_400_000_000
@@ -20,22 +26,31 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
-
-
-def parse_clock(c: Column | str) -> Column:
-    """Seconds since midnight of a clock text, or null.
-
-    Tries the 12-hour form first, then the 24-hour form; dates and other
-    text give null.
+def _clock_reader(text: Column, layout: str) -> tuple[Column, Column]:
+    """Whether the whole text fits the format, and its seconds since midnight."""
+    parts = re.findall("[A-Za-z]+|[^A-Za-z]+", layout)
+    if unknown := [p for p in parts if p[0].isalpha() and p not in FORMAT_PARTS]:
+        raise ValueError(f"time format {layout!r} has unknown parts: {', '.join(unknown)}")
+    pattern = "".join(f"({FORMAT_PARTS[p]})" if p in FORMAT_PARTS else re.escape(p).replace("\\ ", r"\s+") for p in parts)
+    groups = {p[0]: i for i, p in enumerate((p for p in parts if p in FORMAT_PARTS), 1)}
+    read = lambda letter: F.regexp_extract(text, f"^{pattern}$", groups[letter])
+    number = lambda letter: read(letter).cast("int") if letter in groups else F.lit(0)
+    hours = number("h") % 12 + F.when(F.upper(read("a")) == "PM", 12).otherwise(0) if "h" in groups else number("H")
+    fits = text.rlike(f"^{pattern}$")
+    if "d" in groups:  # 30 February is no date
+        fits = fits & F.concat_ws("-", read("y"), read("M"), read("d")).try_cast("date").isNotNull()
+    return fits, hours * 3600 + number("m") * 60 + number("s")
+
+
+def parse_clock(c: Column | str, formats: Sequence[str] = CLOCK_FORMATS) -> Column:
+    """Seconds since midnight of a time text, or null.
+
+    The first of the ``formats`` that fits the whole text reads it; of a
+    format with a date, only the clock time counts. Parts are those in
+    ``FORMAT_PARTS``; a blank stands for any white space.
     """
-    x = _c(c)
-    h12 = _part(x, CLOCK_12H, 1) % 12 + F.when(
-        F.upper(F.regexp_extract(x, CLOCK_12H, 4)) == "PM", 12).otherwise(0)
-    s12 = h12 * 3600 + _part(x, CLOCK_12H, 2) * 60 + _part(x, CLOCK_12H, 3)
-    s24 = _part(x, CLOCK_24H, 1) * 3600 + _part(x, CLOCK_24H, 2) * 60 + _part(x, CLOCK_24H, 3)
-    return F.when(x.rlike(CLOCK_12H), s12).when(x.rlike(CLOCK_24H), s24)
+    readers = [_clock_reader(_c(c), layout) for layout in formats]
+    return F.coalesce(*[F.when(fits, seconds) for fits, seconds in readers])
 
 
 def overnight_duration_hours(dep_seconds: Column | str, arr_seconds: Column | str) -> Column:

@@ -23,7 +23,7 @@ STAT_COLUMNS = ["route_mean_hours", "route_std_hours", "avg_duration_hours", "av
                 "mean", "std", "p25", "p50", "p75", "value"]
 
 
-def _guarded_flights(spark: SparkSession, root: str, strict: bool = False) -> plan.FlightAudit:
+def flight_frames(spark: SparkSession, root: str, strict: bool = False) -> plan.FlightAudit:
     """Audited flights, computed once and checkpointed to the shared folder.
 
     Later branches (the published table, the invariant check, logs, KPIs)
@@ -43,7 +43,7 @@ def _guarded_flights(spark: SparkSession, root: str, strict: bool = False) -> pl
 
 def audited_flight_frame(spark: SparkSession, root: str) -> DataFrame:
     """Audited flights with ``_ord``; fails when an invariant is violated."""
-    return _guarded_flights(spark, root).clean
+    return flight_frames(spark, root).clean
 
 
 def audited_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def passenger_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_log_frame(spark: SparkSession, root: str) -> DataFrame:
     salt = resolve_salt(spark)
-    flights = _guarded_flights(spark, root)
+    flights = flight_frames(spark, root)
     return plan.union_logs([
         plan.flight_log_from(flights.scored, flights.dropped),
         plan.booking_log(plan.audit_bookings(load(spark, root, "bookings"), salt)),
@@ -190,14 +190,17 @@ def arrival_repairs(spark: SparkSession, root: str) -> DataFrame:
         F.col("_days_fit").isNotNull().alias("fitted"), "duration_hours", "arrival_time")
 
 
+def strict_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Flights with repaired arrivals; unrepairable ones have no duration."""
+    kept, _ = dedupe_exact(load(spark, root, "flights"))
+    return plan.repair_arrivals(disambiguate_keys(kept, "flight_id"), strict=True)
+
+
 def flight_durations_strict(spark: SparkSession, root: str) -> DataFrame:
     """Duration repair where unrepairable flights get no duration."""
-    kept, _ = dedupe_exact(load(spark, root, "flights"))
-    renamed = disambiguate_keys(kept, "flight_id")
-    repaired = plan.repair_arrivals(renamed, strict=True)
-    return repaired.select("flight_id", F.col("_days_added").cast("int").alias("days_added"),
-                           "arrival_time", "duration_hours",
-                           F.coalesce(F.col("_days_added") > 0, F.lit(False)).alias("repaired"))
+    return strict_durations(spark, root).select(
+        "flight_id", F.col("_days_added").cast("int").alias("days_added"), "arrival_time", "duration_hours",
+        F.coalesce(F.col("_days_added") > 0, F.lit(False)).alias("repaired"))
 
 
 def first_rows_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

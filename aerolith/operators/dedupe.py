@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolith.operators.joins import left_join_unique
 from aerolith.sources.tables import ORD, data_columns
 
 FIRST = "_is_first"
@@ -49,6 +50,16 @@ def split_first(df: DataFrame, keys: Sequence[str] | None = None) -> tuple[DataF
             marked.filter(~F.col(FIRST)).drop(FIRST))
 
 
+def later_with_first(df: DataFrame, key: str) -> DataFrame:
+    """Every row but the first of its key, with that first row in the struct
+    ``_first``. Null keys form one group. The join splits a hot key."""
+    firsts = first_per_key(df, [key])
+    keyed = df.withColumn("_key", F.struct(key))
+    unique = firsts.select(F.struct(key).alias("_key"), F.struct(*df.columns).alias("_first"))
+    return (left_join_unique(keyed, unique, "_key").drop("_key")
+            .filter(F.col(ORD) != F.col("_first")[ORD]))
+
+
 def number_within_key(df: DataFrame, keys: Sequence[str], name: str = "_n",
                       block_bits: int = 20, null_keys: bool = True) -> DataFrame:
     """Add ``name``: the 1-based position of each row among rows with the same

@@ -8,14 +8,15 @@ outputs drop it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.functions.numeric import coerce_numeric
 from aerolith.functions.privacy import hash_id, mask_email, mask_passport, mask_phone
-from aerolith.functions.temporal import overnight_duration_hours, parse_clock
+from aerolith.functions.temporal import CLOCK_FORMATS, overnight_duration_hours, parse_clock
 from aerolith.functions.text import (SENTINELS, normalize_category, normalize_id, normalize_name,
                                      nullify_sentinels, recode_status_medallion, sanitize_id)
 from aerolith.operators.dedupe import first_per_key
@@ -43,16 +44,19 @@ def bronze_rows(df: DataFrame, tokens: list[str] | None = None) -> DataFrame:
     return out.filter(any_value)
 
 
-def silver_flights(bronze: DataFrame) -> DataFrame:
+def clock_duration(formats: Sequence[str] = CLOCK_FORMATS) -> Column:
+    """Overnight-aware hours between a flight's two time texts."""
+    return overnight_duration_hours(parse_clock("departure_time", formats), parse_clock("arrival_time", formats))
+
+
+def silver_flights(bronze: DataFrame, formats: Sequence[str] = CLOCK_FORMATS) -> DataFrame:
     """Normalise id and airline, parse clock times, compute the overnight-aware
     duration, keep the first row per normalised flight id."""
-    dep = parse_clock("departure_time")
-    arr = parse_clock("arrival_time")
     cleaned = bronze.select(
         normalize_id("flight_id").alias("flight_id"),
         normalize_category("airline").alias("airline"),
         "source", "destination", "departure_time", "arrival_time", "duration",
-        overnight_duration_hours(dep, arr).alias("calculated_duration_hours"), ORD)
+        clock_duration(formats).alias("calculated_duration_hours"), ORD)
     return first_per_key(cleaned, ["flight_id"])
 
 
@@ -71,11 +75,15 @@ def silver_bookings(bronze: DataFrame) -> DataFrame:
     return first_per_key(silver_bookings_clean(bronze), ["booking_id"])
 
 
+def silver_payments_clean(bronze: DataFrame) -> DataFrame:
+    """Row-level payment cleaning without deduplication."""
+    return bronze.select("payment_id", "booking_id", coerce_numeric("amount").alias("amount"),
+                         "payment_method", ORD)
+
+
 def silver_payments(bronze: DataFrame) -> DataFrame:
     """Coerce amounts (invalid to null), first row per payment id."""
-    cleaned = bronze.select("payment_id", "booking_id", coerce_numeric("amount").alias("amount"),
-                            "payment_method", ORD)
-    return first_per_key(cleaned, ["payment_id"])
+    return first_per_key(silver_payments_clean(bronze), ["payment_id"])
 
 
 def silver_passengers(bronze: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
                  "emergency_contact_name", "emergency_contact_phone"],
     "payments": ["payment_id", "booking_id", "amount", "payment_method"],
     "passengers": ["passenger_id", "first_name", "last_name", "aadhaar_id", "email", "phone"],
+    "flight_entries": ["entry_id", "flight_id", "saved_at"],
 }
 
 

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.numeric import coerce_numeric, money_part, money_total
 from aerolith.functions.text import recode_flagged
+from aerolith.operators.dedupe import first_per_key
 from aerolith.plans import medallion as med_plan
 from aerolith.session import run_dir
+from aerolith.sources.tables import data_columns
 from aerolith.streaming.first_seen import first_seen_rows, run_first_seen
+from aerolith.streaming.gold import BOOKING, PLACE
+from aerolith.streaming.keyed_table import KeyedTable
 from aerolith.streaming.sources import stream_table
 
 
@@ -52,21 +56,31 @@ def stream_booking_status_counts(spark: SparkSession, root: str, state_root: str
     return rows.groupBy("status").agg(F.count(F.lit(1)).alias("booking_count"))
 
 
-SILVER_BOOKING_COLUMNS = ["booking_id", "flight_id", "passenger_id", "status", "passport_number",
-                          "emergency_contact_name", "emergency_contact_phone"]
-
-
 def silver_incremental_merge(spark: SparkSession, root: str, state_root: str | None = None,
                              files_per_batch: int | None = None) -> DataFrame:
     """Merge arriving booking rows into the silver booking table: cleaned and
     masked as silver, one row per booking id, the first in source order even
-    when its file arrives late. Only masked values are stored."""
+    when its file arrives late. Only masked values are stored. Each batch
+    rewrites the parts of the table that hold its ids."""
     state_root = _state_root(spark, "silver_merge", state_root)
-    stream = stream_table(spark, root, "bookings", files_per_batch)
-    prepared = lambda b: med_plan.silver_bookings_clean(med_plan.bronze_rows(b))
-    run_first_seen(stream, "booking_id", SILVER_BOOKING_COLUMNS[1:], state_root, prepared)
-    return first_seen_rows(spark, f"{state_root}/state", "booking_id",
-                           ", ".join(f"{c} string" for c in SILVER_BOOKING_COLUMNS))
+
+    def merge(batch: DataFrame, number: int) -> None:
+        table = _silver_table(batch.sparkSession, state_root)
+        new = med_plan.silver_bookings(med_plan.bronze_rows(batch))
+        parts = table.touched(new)
+        if parts:
+            known = table.rows(parts, before=number)
+            table.replace(first_per_key(known.unionByName(new), ["booking_id"]), parts, number)
+
+    query = (stream_table(spark, root, "bookings", files_per_batch).writeStream.foreachBatch(merge)
+             .option("checkpointLocation", f"{state_root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    merged = _silver_table(spark, state_root).rows()
+    return merged.select(*data_columns(merged))
+
+
+def _silver_table(spark: SparkSession, state_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_root}/bookings", "booking_id", f"{BOOKING}, {PLACE}")
 
 
 def stream_bronze_ingest(spark: SparkSession, root: str, out_root: str | None = None,

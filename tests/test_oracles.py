@@ -11,7 +11,7 @@ from aerolith.catalog import JOBS
 from aerolith.jobs import sql as sql_files
 from helpers import DATA_DIR, TEST_SALT
 
-TABLES = ["flights", "flights_text", "bookings", "payments", "passengers"]
+TABLES = ["flights", "flights_text", "bookings", "payments", "passengers", "flight_entries"]
 SETS = [s for s in ["sf0.001", "odd"] if os.path.isdir(os.path.join(DATA_DIR, s))]
 NAMES = [n for n in sql_files.names() if n in JOBS]
 
