@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolith.jobs import audited, medallion, profiling, reports, reviews, workbooks
+from aerolith.jobs import audited, extracts, medallion, profiling, reports, reviews, workbooks
 from aerolith.streaming import gold
 from aerolith.streaming import jobs as streaming
 
@@ -70,6 +70,8 @@ JOBS: dict[str, Job] = {
     "route_matrix": reports.route_matrix,
     "kpi_monthly_traffic": reports.kpi_monthly_traffic,
     "passenger_booking_summary": reports.passenger_booking_summary,
+    "medallion_run_summary": medallion.medallion_run_summary,
+    "hub_extracts": extracts.hub_extracts,
     # reviews for data stewards
     "overlapping_trips": reviews.overlapping_trips,
     "passenger_conflict_review": reviews.passenger_conflict_review,
@@ -90,6 +92,7 @@ JOBS: dict[str, Job] = {
     "status_mapping_profile": profiling.status_mapping_profile,
     # workbooks (the input folder holds .xlsx files)
     "ingest_workbook_folder": workbooks.ingest_workbook_folder,
+    "ingest_workbook_typed": workbooks.ingest_workbook_typed,
     # streaming
     "stream_revenue_by_method": streaming.stream_revenue_by_method,
     "stream_booking_status_counts": streaming.stream_booking_status_counts,

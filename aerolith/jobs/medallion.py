@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.jobs.common import load, report_round
+from aerolith.jobs.common import RowCounts, load, report_round
 from aerolith.operators import kpis
 from aerolith.plans import medallion as plan
 from aerolith.session import run_dir
@@ -56,25 +56,30 @@ def gold_kpis(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 # ------------------------------------------------------------ layer runs
 
-def run_bronze(spark: SparkSession, root: str, layer_root: str) -> None:
+def run_bronze(spark: SparkSession, root: str, layer_root: str, counts: RowCounts | None = None) -> None:
     """Land the four sheets as text under ``layer_root/bronze``; fails on a
     missing input table."""
-    tables = {t: bronze(spark, root, t) for t in plan.BRONZE_SOURCES}
+    counts, tables = counts or RowCounts(), {}
+    for t, source in plan.BRONZE_SOURCES.items():
+        raw = counts.watch(load(spark, root, source), t, "raw")
+        tables[t] = counts.watch(plan.bronze_rows(raw), t, "bronze")
     write_layer(tables, f"{layer_root}/bronze")
 
 
-def run_silver(spark: SparkSession, layer_root: str) -> DataFrame:
-    """Clean the bronze tables into ``layer_root/silver``. Returns the number
-    of duplicate rows removed per table."""
+def run_silver(spark: SparkSession, layer_root: str, counts: RowCounts | None = None) -> None:
+    """Clean the bronze tables into ``layer_root/silver``."""
+    counts = counts or RowCounts()
     bronze_tables = read_layer(spark, f"{layer_root}/bronze", SILVER)
-    out = {t: SILVER[t](df) for t, df in bronze_tables.items()}
-    write_layer(out, f"{layer_root}/silver")
-    written = read_layer(spark, f"{layer_root}/silver", SILVER)
-    parts = [bronze_tables[t].agg(F.count(F.lit(1)).alias("_in")).crossJoin(
-        written[t].agg(F.count(F.lit(1)).alias("_out"))).select(
-        F.lit(t).alias("table_name"), (F.col("_in") - F.col("_out")).alias("removed_duplicates"))
-        for t in SILVER]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    write_layer({t: counts.watch(SILVER[t](df), t, "silver") for t, df in bronze_tables.items()}, f"{layer_root}/silver")
+
+
+def run_summary(spark: SparkSession, counts: RowCounts) -> DataFrame:
+    """Per table, what became of its rows: blank ones and duplicates are removed."""
+    rows = []
+    for t in SILVER:
+        raw, kept, silver_rows = (counts.of(t, step) for step in ("raw", "bronze", "silver"))
+        rows.append((t, raw, raw - kept, kept - silver_rows, silver_rows))
+    return spark.createDataFrame(rows, "table_name string, raw_rows long, blank_rows long, duplicates_removed long, silver_rows long")
 
 
 def run_gold(spark: SparkSession, layer_root: str) -> dict[str, DataFrame]:
@@ -89,10 +94,12 @@ def run_gold(spark: SparkSession, layer_root: str) -> dict[str, DataFrame]:
 
 def medallion_end_to_end(spark: SparkSession, root: str, layer_root: str | None = None
                          ) -> DataFrame:
-    """Run bronze, silver and gold in order; one row per gold table with its row count."""
-    layer_root = layer_root or run_dir(spark, "medallion")
-    run_bronze(spark, root, layer_root)
-    run_silver(spark, layer_root)
+    """Run bronze, silver and gold in order; one row per gold table with its row
+    count. What became of all raw rows is written to ``run_summary``."""
+    layer_root, counts = layer_root or run_dir(spark, "medallion"), RowCounts()
+    run_bronze(spark, root, layer_root, counts)
+    run_silver(spark, layer_root, counts)
+    write_layer({"run_summary": run_summary(spark, counts)}, layer_root)
     written = run_gold(spark, layer_root)
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count") for name, df in written.items()]
@@ -102,6 +109,15 @@ def medallion_end_to_end(spark: SparkSession, root: str, layer_root: str | None
     return out
 
 
+def medallion_run_summary(spark: SparkSession, root: str, layer_root: str | None = None) -> DataFrame:
+    """Write bronze and silver, and reconcile each table: rows received, blank
+    rows dropped, duplicates removed and rows kept, all counted on the way."""
+    layer_root, counts = layer_root or run_dir(spark, "medallion"), RowCounts()
+    run_bronze(spark, root, layer_root, counts)
+    run_silver(spark, layer_root, counts)
+    return run_summary(spark, counts)
+
+
 # ------------------------------------------------------------ per-table jobs
 
 def bronze_load(spark: SparkSession, root: str, layer_root: str | None = None) -> DataFrame:

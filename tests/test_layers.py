@@ -85,3 +85,32 @@ def test_optional_layer_tables_and_csv_bundles(spark):
     publish_bundle({"one": df}, f"{out}/csv", fmt="csv")
     back = spark.read.option("header", True).csv(f"{out}/csv/one")
     assert [tuple(r) for r in back.collect()] == [("a", "1")]
+
+
+def test_run_summary_of_blank_and_empty_tables(spark, tmp_path):
+    """Tables made up for the test: no rows, only blank rows, duplicates."""
+    from aerolith.sources.tables import REQUIRED_COLUMNS
+    rows = {"flights_text": [], "bookings": [(None,) * 7, ("nan",) * 7],
+            "payments": [("P1", "B", "1", "UPI"), ("P1", "B", "2", "UPI"), (None, "B", None, None), (None,) * 4],
+            "passengers": [("S", None, None, None, None, None)]}
+    for table, content in rows.items():
+        schema = ", ".join(f"{c} string" for c in REQUIRED_COLUMNS[table])
+        spark.createDataFrame(content, schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert sorted(map(tuple, medallion.medallion_run_summary(spark, str(tmp_path)).collect())) == [
+        ("bookings", 2, 2, 0, 0), ("flights", 0, 0, 0, 0), ("passengers", 1, 0, 0, 1), ("payments", 4, 1, 1, 2)]
+
+
+def test_an_extract_holds_only_its_hub(spark, tmp_path):
+    from aerolith.jobs import extracts
+
+    out = str(tmp_path / "extracts")
+    root = f"{DATA_DIR}/sf0.001"
+    counts = {r["hub"]: r for r in extracts.hub_extracts(spark, root, out).collect()}
+    payments = medallion.gold_fact_payments(spark, root)
+    for hub in sorted(counts)[:3]:
+        flights, bookings, paid = (extracts.read_extract(spark, out, hub, kind) for kind in extracts.EXTRACTED)
+        assert (flights.count(), bookings.count(), paid.count()) == tuple(counts[hub])[1:4]
+        foreign = ~(F.col("source").eqNullSafe(hub) | F.col("destination").eqNullSafe(hub))
+        assert not flights.filter(foreign).count() and not bookings.filter(foreign).count()
+        assert not paid.join(bookings, "booking_id", "left_anti").count()
+        assert paid.count() == payments.join(bookings, "booking_id", "left_semi").count()
