@@ -32,7 +32,8 @@ class Signer:
     with a probability of at most ``MISS``."""
 
     def __init__(self, similarity: float):
-        bands = ceil(log(MISS) / log(1 - similarity**BAND_ROWS))
+        # Equal sets are merged before: at a similarity of 1 nothing is left to find.
+        bands = ceil(log(MISS) / log(1 - similarity**BAND_ROWS)) if similarity < 1 else 1
         random = np.random.default_rng(5)
         self.flip = random.integers(0, 1 << 32, (bands * BAND_ROWS, 1), dtype=np.uint32)
         self.times = random.integers(0, 1 << 31, (bands * BAND_ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -100,7 +101,8 @@ def join_documents(docs: DataFrame, percent: int = 80, words: int = 5,
     Two documents link when their sets' intersection is at least ``percent``
     hundredths of their union. A null text, or one without words, has an empty
     set and links with nothing. Equal sets are compared once, however many
-    documents share them. Rows with equal ids are one node.
+    documents share them. Rows with equal ids are one node. An empty table
+    gives no rows.
     """
     spark, where = docs.sparkSession, run_dir(docs.sparkSession, "jaccard")
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))

@@ -7,20 +7,20 @@ Texts whose two best sizes lie too close together are rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
-NO_LETTERS = re.compile(r"[\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
+NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 UNKNOWN = "und"
-# Lower levels match too few of a dictionary's short strings to tell languages
-# apart. Short texts offer few matches, and are worth the slower search.
-LEVEL, SHORT_LEVEL, SHORT_BYTES = 6, 12, 512
+# Lower levels match too few of a dictionary's short strings to tell the
+# languages of short texts apart.
+LEVEL = 12
 
 
 def words_only(text: str) -> str:
@@ -55,14 +55,15 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     return {k: " ".join(v).encode()[:dictionary_bytes] for k, v in found.items()}
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.001,
+def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.02,
              segment_bytes: int = 4096) -> Column:
     """A struct of ``lang``, ``score`` and ``accepted`` for each text.
 
     The whole text is compressed, in segments so that a long text keeps
     meeting the dictionaries rather than itself. ``score`` is the saving of the
     best language over the second one, from 0 to 1. ``accepted`` is false if
-    it lies below ``min_margin``. Texts without a letter, null included, and
+    it lies below ``min_margin``, as for most texts in a language that was not
+    learned and few others. Texts without a letter, null included, and
     every text if nothing was learned, are ``und`` with score 0, not accepted.
     Equal sizes go to the alphabetically first language.
     """
@@ -70,20 +71,18 @@ def identify(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0
 
     @F.pandas_udf("lang string, score double, accepted boolean")
     def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        def packer(content: bytes, level: int) -> zstandard.ZstdCompressor:
+        def packer(content: bytes) -> zstandard.ZstdCompressor:
             raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            raw.precompute_compress(level=level)
+            raw.precompute_compress(level=LEVEL)
             return zstandard.ZstdCompressor(
                 dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False)
 
-        long_texts, short_texts = ([(name, packer(content, level)) for name, content in learned]
-                                   for level in (LEVEL, SHORT_LEVEL))
+        packers = [(name, packer(content)) for name, content in learned]
 
         def one(value: str | None) -> tuple[str, float, bool]:
             if not value or not learned or LETTER.search(value) is None:
                 return UNKNOWN, 0.0, False
             data = words_only(value).encode()
-            packers = short_texts if len(data) <= SHORT_BYTES else long_texts
             parts = [data[i:i + segment_bytes] for i in range(0, len(data), segment_bytes)]
             sizes = sorted((sum(len(p.compress(x)) for x in parts), k) for k, p in packers)
             score = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0

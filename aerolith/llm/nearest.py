@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from aerolith.llm.near_vectors import usable
 
 PROJECTIONS = 64
-BLOCK, QUERY_BLOCK = 8192, 1024
+BLOCK, QUERY_BLOCK = 8192, 8192
+PROBES = 64
 WIDER = 1.2
 # A window reaches as far as the radius. Projected on a random direction, a
 # vector at that distance then falls inside with this probability.
@@ -33,7 +34,6 @@ class ProjectionIndex:
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, miss: float):
         self.vectors, self.ids = vectors, ids
         self.directions = np.random.default_rng(11).standard_normal((vectors.shape[1], PROJECTIONS))
-        self.squares = (vectors**2).sum(axis=1)
         values = vectors @ self.directions
         self.order = values.argsort(axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(values.T, self.order, axis=1)
@@ -46,10 +46,10 @@ class ProjectionIndex:
         low = high = np.array([v.searchsorted(a) for v, a in zip(self.values, at, strict=True)])
         counts, done = np.zeros(n, dtype=np.int64), self.ids == own
         wanted = min(k, n - int(done.sum()))
-        # Squared distances by the dot product, good to choose by; the chosen get theirs exactly.
-        rough = np.maximum(self.squares - 2 * (self.vectors @ query) + query @ query, 0)
-        near = np.full(n, np.inf)
-        radius = sqrt(float(rough.mean())) / 2 or 1.0
+        distances = np.full(n, np.inf)
+        # A few vectors tell how far away others are. The first windows reach less far.
+        some = self.vectors[::max(1, n // PROBES)]
+        radius = sqrt(((some - query)**2).sum(axis=1).min()) / 2 or sqrt((some**2).sum() / len(some)) / 100
         while wanted:
             wide = np.array([v.searchsorted((a - radius, a + radius))
                              for v, a in zip(self.values, at, strict=True)])
@@ -57,18 +57,17 @@ class ProjectionIndex:
             opened += [o[a:b] for o, a, b in zip(self.order, high, wide[:, 1], strict=True)]
             counts += np.bincount(np.concatenate(opened), minlength=n)
             low, high = wide.T
-            found = (counts >= self.enough) & ~done
-            near[found] = rough[found]
-            if (near <= radius**2).sum() >= wanted or (found | done).all():
+            # Only vectors that have just reached the threshold are verified.
+            new = ((counts >= self.enough) & ~done).nonzero()[0]
+            distances[new] = np.sqrt(((self.vectors[new] - query)**2).sum(axis=1))
+            done[new] = True
+            if (distances <= radius).sum() >= wanted or done.all():
                 break
             radius *= WIDER
-        if not wanted:
-            return np.array([], dtype=int), np.array([])
-        close = (near <= np.partition(near, wanted - 1)[wanted - 1] + 1e-9 * (1 + query @ query)).nonzero()[0]
-        distance = np.sqrt(((self.vectors[close] - query)**2).sum(axis=1))
+        found = np.isfinite(distances).nonzero()[0]
         # Ties go to the smaller id.
-        best = np.lexsort((self.ids[close], distance))[:wanted]
-        return close[best], distance[best]
+        best = found[np.lexsort((self.ids[found], distances[found]))[:wanted]]
+        return best, distances[best]
 
 
 def search_nearest(vectors: DataFrame, queries: Column, k: int = 10, miss: float = 0.05,

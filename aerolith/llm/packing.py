@@ -106,9 +106,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 1024,
 
     ``shares`` sets the proportions of sources; those not named keep their
     share of the corpus, which is also the default. When a source runs out
-    early, later windows hold what is left. Null sources form one queue. Rows
-    with equal ids are packed as separate documents.
+    early, later windows hold what is left. A share is above 0; a source that
+    is not wanted should be filtered out before. Null sources form one queue.
+    Rows with equal ids are packed as separate documents. An empty table gives
+    no rows.
     """
+    if any(share <= 0 for share in (shares or {}).values()):
+        raise ValueError("the share of a source must be above 0")
     spark, where, size = docs.sparkSession, run_dir(docs.sparkSession, "packing"), sequence_tokens
     queue_documents(docs, tokenizer, end_id, doc_id, text, source).write.option(
         "compression", "zstd").parquet(f"{where}/queued")

@@ -28,10 +28,15 @@ ENTITIES = "array<struct<start: int, length: int, kind: string, surrogate: strin
 # Characters that stand in for each other: vowels, consonants and digits, then
 # the letters of other scripts by their code ranges.
 CLASSES = ["aeiou", "bcdfghjklmnpqrstvwxyz", "0123456789", "àáâãäåæèéêëìíîïòóôõöøùúûü", "çðñýþÿß",
-           *("".join(map(chr, range(a, b + 1))) for a, b in (
+           # A final sigma stays: it shares its capital with the other one.
+           *("".join(map(chr, range(a, b + 1))).replace("ς", "") for a, b in (
                (0x3B1, 0x3C9), (0x430, 0x44F), (0x5D0, 0x5EA), (0x627, 0x63A), (0x905, 0x939),
                (0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FFF), (0xAC00, 0xD7A3)))]
 HEX = "0123456789abcdef"
+# Country codes of one and two digits; all others have three.
+SHORT_CODES = ["1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48",
+               "49", "51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84",
+               "86", "90", "91", "92", "93", "94", "95", "98"]
 
 LIST_OF = {name: group for group, names in [*GIVEN_NAMES.items(), *FAMILY_NAMES.items()] for name in names}
 LEADING = {name for script in FAMILY_FIRST for name in FAMILY_NAMES[script]}
@@ -188,8 +193,11 @@ class Surrogates:
             new = self.reshape(kind, value, fixed=4)
             plain = new.replace(" ", "")
             return f"{new[:2]}{98 - account_remainder(plain[4:] + plain[:2] + '00'):02}{new[4:]}"
-        # A phone's country code is no personal data.
-        return self.reshape(kind, value, fixed=int(kind == "phone" and value.startswith("+")))
+        fixed = 0
+        if kind == "phone" and value.startswith("+"):  # a country code is no personal data
+            digits = re.sub(r"\D", "", value)
+            fixed = next((len(c) for c in SHORT_CODES if digits.startswith(c)), 3)
+        return self.reshape(kind, value, fixed=fixed)
 
 
 def entity_in(kind: str, value: str) -> str:

@@ -71,7 +71,7 @@ def test_separate_encoding_and_decoding_agree(docs):
     assert sorted(map(tuple, apart.collect()), key=str) == sorted(map(tuple, together.collect()), key=str)
 
 
-@pytest.mark.parametrize("percent, size, block", [(90, 3, 1 << 17), (80, 5, 1 << 17), (90, 3, 900)])
+@pytest.mark.parametrize("percent, size, block", [(100, 3, 1 << 17), (90, 3, 1 << 17), (80, 5, 1 << 17), (90, 3, 900)])
 def test_jaccard_join_matches_all_pairs(docs, monkeypatch, percent, size, block):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     sets = {}
@@ -127,17 +127,50 @@ def test_packing_places_every_token_once(docs):
     assert (pieces.groupby("sequence_id").length.sum() < 128).sum() <= 1
 
 
+def test_sources_share_every_window(spark):
+    """Two sources of made-up texts at even shares, though one has twice the tokens."""
+    rows = [(i, "a b c d e f g h " * 40, "big" if i % 3 else "small") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).persist()
+    pieces = pack_documents(docs, VOCABULARY, sequence_tokens=32, shares={"big": 1.0, "small": 1.0}).join(docs, "doc_id").toPandas()
+    windows = pieces.groupby([pieces.sequence_id // 2**32, "source"]).length.sum().unstack(fill_value=0)
+    both = windows[windows.small > 0].iloc[1:-2]
+    assert len(both) > 5 and (abs(both.big - both.small) <= 2 * 32).all()
+    with pytest.raises(ValueError, match="above 0"):
+        pack_documents(docs, VOCABULARY, shares={"big": 0.0})
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"aa": ["the", "and", "of", "with", "house"], "bb": ["der", "und", "ein", "nicht", "haus"]}
     rows = [(k, " ".join(random.Random(i).choices(v, k=30))) for k, v in kinds.items() for i in range(60)]
     learned = learn_dictionaries(spark.createDataFrame([*rows, (None, "x"), ("aa", None)], "lang string, text string"))
     new = [(k, " ".join(random.Random(i).choices(v, k=12))) for k, v in kinds.items() for i in range(900, 930)]
-    new += [("und", t) for t in (None, "", "12 34 !!")]
+    new += [("und", t) for t in (None, "", "12 34 !!", "½ ² ① Ⅷ")]
     got = spark.createDataFrame(new, "want string, text string").select("want", identify(F.col("text"), learned).alias("g"))
     assert all(r["g"]["lang"] == r["want"] and 0 <= r["g"]["score"] <= 1 for r in got.collect())
     assert learn_dictionaries(spark.createDataFrame([], "lang string, text string")) == {}
 
 
+def test_texts_in_an_unknown_language_are_rejected(spark):
+    """Made-up languages: each has syllables of its own."""
+    syllables = {"aa": "ba ke lo mi su", "bb": "schra ung icht elf ott", "cc": "zzyx qwi vvo jux pfk"}
+    speak = lambda lang, seed, n: " ".join("".join(random.Random(seed * 997 + i).choices(syllables[lang].split(), k=2)) for i in range(n))
+    known = [(lang, speak(lang, i, 60)) for lang in ("aa", "bb") for i in range(80)]
+    learned = learn_dictionaries(spark.createDataFrame(known, "lang string, text string"))
+    new = [(lang, speak(lang, i, 80) * times) for lang in syllables for i in range(500, 520) for times in (1, 30)]
+    got = spark.createDataFrame(new, "lang string, text string").select("lang", identify(F.col("text"), learned).alias("g")).collect()
+    assert all(r["g"]["lang"] == r["lang"] and r["g"]["accepted"] for r in got if r["lang"] in learned)
+    assert sum(r["g"]["accepted"] for r in got if r["lang"] == "cc") <= 8
+
+
+def test_greek_names_stay_distinct_and_country_codes_stay():
+    made = Surrogates("k")
+    letters = "αβγδεζηθικλμνξοπρσςτυφχψω"
+    names = [a.upper() + b + c for a in letters if a != "ς" for b in letters for c in letters]
+    assert len({made.of("name", n) for n in names}) == len(names)
+    for phone, code in [("+49 170 1234567", "+49 "), ("+1 212 5550100", "+1 "), ("+353 1 2345678", "+353 "), ("+7 495 1234567", "+7 ")]:
+        assert made.of("phone", phone).startswith(code) and made.of("phone", phone) != phone
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     texts = ["Mrs. Maria Lopez, +1 (017) 555-7713, a.b7@mail.example.com", "call +1-017-555-7713 or Maria Lopez",
              "4111 1111 1111 1111 and DE89 3704 0044 0532 0130 00 from 10.0.0.1", "Nothing on 2024-01-02.", "", None]
