@@ -22,15 +22,15 @@ from aerolith.session import run_dir
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents whose language can't be told. Languages are learned from
-    the labels in the documents themselves."""
+    """Drops documents whose language can't be told, texts without letters and
+    nulls included. Languages are learned from the labels in the documents."""
     found = identify(F.col("text"), learn_dictionaries(docs))
     return docs.withColumn("_found", found).filter("_found.accepted").drop("_found")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the first document of each group that shares at least 80 % of its
-    runs of five words."""
+    runs of five words. Texts without words are like no other."""
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
     groups = join_documents(rows, percent=80, words=5, doc_id="_row")
     others = groups.filter("component_id != _row").select("_row")
@@ -45,20 +45,23 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts passages of 200 bytes that stand anywhere else. A character that a
-    cut runs through goes as a whole."""
-    left = F.col("kept").cast("string")
-    whole = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("\ufffd"), F.lit("")))
+    cut runs through goes as a whole. Null and empty texts stay as they are."""
+    left, broken, own = F.col("kept").cast("string"), F.lit("\ufffd"), F.lit("\ufdd0\ufdd1")
+    # Replacement characters that a text has of its own step aside while cut characters turn into some.
+    mended = F.replace(F.make_valid_utf8(F.replace(left, broken, own)), broken, F.lit(""))
+    whole = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(mended, own, broken))
     found = remove_repeats(docs, length=200)
     return with_text(found, F.coalesce(whole, "text")).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Puts surrogates in place of personal data."""
+    """Puts surrogates in place of personal data; null texts stay null."""
     return with_text(docs, replace_entities(F.col("text"), session_key(spark))["text"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of training sequences with their token ids."""
+    """Pieces of training sequences with their token ids. A document without
+    text is its end mark alone."""
     return pack_documents(docs, tokenizer_file())
 
 
