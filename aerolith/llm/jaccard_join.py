@@ -1,9 +1,10 @@
 """Exact-threshold Jaccard join of documents with a token-group matrix.
 
-Documents that may be similar are brought together by MinHash bands. There
-they form groups, each with the union of its members' shingles. A document's
-overlap with a union bounds its overlap with every member, so only groups
-that can hold a partner are opened and their members compared exactly.
+Documents that may be similar are brought together by MinHash bands, each
+around the first document that has the band. There they form groups, each with
+the union of its members' shingles. A document's overlap with a union bounds
+its overlap with every member, so only groups that can hold a partner are
+opened and their members compared exactly.
 """
 
 from __future__ import annotations
@@ -93,6 +94,25 @@ def link_sets(sets: list[np.ndarray], percent: int, split: int = 0) -> list[tupl
     return links
 
 
+def gather_candidates(banded: DataFrame) -> DataFrame:
+    """``head`` and ``id`` of neighbourhoods in which any two sets that share a
+    band in ``banded`` (``id``, ``band``) meet at least once.
+
+    A neighbourhood holds the sets that share a band with its head, the least
+    id with that band. It doesn't grow through others, so a chain of sets that
+    are each a little like the next stays in small pieces. One whose members
+    all meet around an earlier head is left out.
+    """
+    shared = banded.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("sets")).filter("sets > 1")
+    near = stored(banded.join(shared, "band").select("head", "id").distinct(), "jaccard")
+    earlier = near.filter("head < id").groupBy(F.col("id").alias("head")).agg(F.min("head").alias("before"))
+    met = near.select(F.col("head").alias("before"), "id", F.lit(1).alias("met"))
+    needless = (near.join(earlier, "head").join(met, ["before", "id"], "left")
+                .groupBy("head").agg(F.count("*").alias("all"), F.count("met").alias("met"))
+                .filter("all = met").select("head"))
+    return near.join(needless, "head", "left_anti")
+
+
 def join_documents(docs: DataFrame, percent: int = 80, words: int = 5,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles`` (distinct runs of
@@ -125,17 +145,15 @@ def join_documents(docs: DataFrame, percent: int = 80, words: int = 5,
      .write.parquet(f"{where}/distinct"))
     distinct = spark.read.parquet(f"{where}/distinct")
 
-    # Sets that share a band, directly or through others, form a cluster.
-    banded = distinct.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("sets")).filter("sets > 1")
-    clusters = connected_components(banded.join(shared, "band").select(F.col("id").alias("a"), "b"))
-    sized = stored(clusters.join(distinct.select(F.col("id").alias("node"), "n"), "node"), "jaccard")
-    sizes = stored(sized.groupBy("component").agg(F.sum("n").alias("total"))
+    near = gather_candidates(distinct.select("id", F.explode("bands").alias("band")))
+    sized = stored(near.join(distinct.select("id", "n"), "id"), "jaccard")
+    sizes = stored(sized.groupBy("head").agg(F.sum("n").alias("total"))
                    .withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")), "jaccard")
     bins = max(1, (sizes.agg(F.sum("total")).first()[0] or 0) // BLOCK_SHINGLES)
-    members = sized.join(sizes, "component").select(
-        F.col("node").alias("id"), "component", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    # A set has at most one head a band.
+    places = F.collect_list(F.struct("head", "blocks"))
+    members = (sized.join(sizes, "head").groupBy("id").agg(places.alias("at"))
+               .select("id", F.col("at.head").alias("heads"), F.col("at.blocks").alias("blocks")))
 
     def take_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
@@ -143,28 +161,32 @@ def join_documents(docs: DataFrame, percent: int = 80, words: int = 5,
             yield batch.drop(columns="text").assign(shingles=[s.tobytes() for s in shingler.sets(batch["text"])])
 
     found = (texts.join(members.hint("shuffle_hash"), "id").dropDuplicates(["id"])
-             .mapInPandas(take_sets, "id long, component long, blocks int, block int, shingles binary"))
-    # Small clusters share a task. Each block of a large one meets itself and each other block.
+             .mapInPandas(take_sets, "id long, heads array<long>, blocks array<int>, shingles binary")
+             .select("id", "shingles", F.explode(F.arrays_zip("heads", "blocks")).alias("at"))
+             .select("id", "shingles", F.col("at.heads").alias("head"), F.col("at.blocks").alias("blocks"))
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    # Small neighbourhoods share a task. Each block of a large one meets itself and each other block.
     meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    few = F.col("blocks") == 1
     paired = (found.withColumn("other", meets)
-              .withColumn("place", F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("component"), F.lit(bins)))
-                          .otherwise(F.col("component")))
+              .withColumn("small", few)
+              .withColumn("place", F.when(few, F.pmod(F.xxhash64("head"), F.lit(bins))).otherwise(F.col("head")))
               .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, cluster in rows.groupby("component"):
-            split = cluster["i"].iloc[0] != cluster["j"].iloc[0]
-            left = (cluster["block"] == cluster["i"]).to_numpy()
-            sets = [np.frombuffer(s, dtype=np.uint64) for s in cluster["shingles"]]
+        for _, near in rows.groupby("head"):
+            split = near["i"].iloc[0] != near["j"].iloc[0]
+            left = (near["block"] == near["i"]).to_numpy()
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in near["shingles"]]
             order = sorted(range(len(sets)), key=lambda k: (split and not left[k], len(sets[k])))
             first = int(left.sum()) if split else 0
             if len(sets) > 1 and (not split or 0 < first < len(sets)):
-                ids = cluster["id"].to_numpy()[order]
+                ids = near["id"].to_numpy()[order]
                 out += [(ids[a], ids[b]) for a, b in link_sets([sets[k] for k in order], percent, first)]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
-    links = paired.groupBy("place", "i", "j").applyInPandas(compare, "a long, b long")
+    links = paired.groupBy("small", "place", "i", "j").applyInPandas(compare, "a long, b long")
     reached = connected_components(links).withColumnRenamed("node", "id")
     # Written before the join, so that the rows of a text with many copies can be split.
     (distinct.select(*same, "id").join(reached, "id", "left")

@@ -89,6 +89,26 @@ def test_jaccard_join_matches_all_pairs(docs, monkeypatch, percent, size, block)
         i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_half_alike_documents_do_not_chain_together(spark):
+    """Each set of a chain shares a band with the next; 300 others all share one, and have more by chance."""
+    pick = random.Random(6)
+    chain = [(i + k, i) for i in range(500) for k in (0, 1)]
+    copies = [(i, band) for i in range(1000, 1300) for band in {-1, -pick.randrange(2, 60)}]
+    near = jaccard_join.gather_candidates(spark.createDataFrame(chain + copies, "id long, band long")).collect()
+    assert len(near) == 2 * 500 + 300
+    assert {frozenset(r["id"] for r in near if r["head"] == i) for i in range(500)} == {
+        frozenset([i, i + 1]) for i in range(500)}
+
+
+def test_any_two_that_share_a_band_meet(spark):
+    pick = random.Random(7)
+    rows = sorted({(pick.randrange(80), pick.randrange(60)) for _ in range(200)})
+    places = {}
+    for r in jaccard_join.gather_candidates(spark.createDataFrame(rows, "id long, band long")).collect():
+        places.setdefault(r["id"], set()).add(r["head"])
+    assert all(places[a] & places[b] for a, x in rows for b, y in rows if x == y and a != b)
+
+
 @pytest.mark.parametrize("shard", [6000, 4])
 def test_repeats_match_counting_every_string(docs, monkeypatch, shard):
     monkeypatch.setattr(repeats, "SHARD_STRETCHES", shard)
