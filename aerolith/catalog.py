@@ -70,6 +70,8 @@ JOBS: dict[str, Job] = {
     "route_matrix": reports.route_matrix,
     "kpi_monthly_traffic": reports.kpi_monthly_traffic,
     "passenger_booking_summary": reports.passenger_booking_summary,
+    "airport_peak_hours": reports.airport_peak_hours,
+    "dashboard_cube": reports.dashboard_cube,
     "medallion_run_summary": medallion.medallion_run_summary,
     "hub_extracts": extracts.hub_extracts,
     # reviews for data stewards
@@ -78,6 +80,7 @@ JOBS: dict[str, Job] = {
     "discarded_amendments": reviews.discarded_amendments,
     "recovered_flight_durations": reviews.recovered_flight_durations,
     "late_flight_entries": reviews.late_flight_entries,
+    "passenger_id_groups": reviews.passenger_id_groups,
     # profiling and checks
     "validate_input_schemas": profiling.validate_input_schemas,
     "table_shapes": profiling.table_shapes,

@@ -15,6 +15,7 @@ from aerolith.jobs import audited as audited_jobs
 from aerolith.jobs import medallion as med
 from aerolith.jobs.common import load, report_round
 from aerolith.operators import kpis
+from aerolith.operators.peaks import busiest_hour
 from aerolith.plans import audited as audited_plan
 
 
@@ -169,3 +170,52 @@ def passenger_booking_summary(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce(F.col("bookings"), F.lit(0)).cast("long").alias("bookings"),
                     F.coalesce(F.col("cancelled_bookings"), F.lit(0)).cast("long").alias("cancelled_bookings"),
                     money_total().alias("paid_amount")))
+
+
+def airport_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's departures and arrivals, and its busiest 60 minutes of both.
+
+    A flight whose duration is unknown or not within 0 to 8 hours has no
+    usable arrival. One from a city to itself counts as both.
+    """
+    flights = audited_jobs.audited_flight_frame(spark, root)
+    event = lambda city, at, leaves: F.struct(F.col(city).alias("city"), at.alias("at"),
+                                              F.lit(leaves).alias("departures"), F.lit(1 - leaves).alias("arrivals"))
+    landed = F.when(F.col("duration_hours").between(0, 8), F.col("arrival_time"))
+    events = (flights.select(F.inline(F.array(event("source", F.col("departure_time"), 1), event("destination", landed, 0))))
+              .filter("city IS NOT NULL AND at IS NOT NULL"))
+    totals = events.groupBy("city").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    return totals.join(busiest_hour(events, "city", "at", ["departures", "arrivals"]), "city")
+
+
+CUBE = ["airline", "source", "destination"]
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's measures at every level of airline, source and
+    destination. ``level`` names the columns a row splits by; the others are
+    null in it, and so are missing values, which form groups of their own.
+
+    Facts are first combined per route, airline and passenger, so the eight
+    levels are built from these totals and not from single bookings. Without
+    flights and bookings there are no rows.
+    """
+    flights = med.gold_dim_flight(spark, root).groupBy(*CUBE).agg(
+        F.count(F.lit(1)).alias("flights"), F.count("calculated_duration_hours").alias("_timed"),
+        F.sum("calculated_duration_hours").alias("_hours"))
+    paid = booking_revenue(med.gold_fact_payments(spark, root))
+    bookings = (med.gold_fact_bookings(spark, root).join(paid, "booking_id", "left")
+                .groupBy(*CUBE, "passenger_id")
+                .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("status") == "CANCELLED").alias("_cancelled"),
+                     money_parts()))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    cube = (flights.unionByName(bookings, allowMissingColumns=True).cube(*CUBE)
+            .agg(*[F.grouping(c).alias(f"_no_{c}") for c in CUBE], total("flights").alias("flights"),
+                 (F.sum("_hours") / F.nullif(F.sum("_timed"), F.lit(0))).alias("avg_duration_hours"),
+                 total("bookings").alias("bookings"), F.count_distinct("passenger_id").alias("passengers"),
+                 (100 * F.sum("_cancelled") / F.nullif(F.sum("bookings"), F.lit(0))).alias("cancellation_rate_pct"),
+                 money_parts()))
+    level = F.concat_ws(",", *[F.when(F.col(f"_no_{c}") == 0, c) for c in CUBE])
+    out = cube.select(level.alias("level"), *CUBE, "flights", "avg_duration_hours", "bookings", "passengers",
+                      "cancellation_rate_pct", money_total().alias("revenue"))
+    return report_round(out, ["avg_duration_hours", "cancellation_rate_pct"])

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from aerolith.functions.temporal import CLOCK_FORMATS, duration_hours
 from aerolith.jobs import audited, medallion
 from aerolith.jobs.common import load
+from aerolith.operators.components import connected_components
 from aerolith.operators.dedupe import first_per_key, later_with_first
 from aerolith.operators.joins import left_join_unique
 from aerolith.operators.overlaps import count_overlaps
 from aerolith.plans import medallion as plan
+from aerolith.sources.layers import stored
 from aerolith.sources.tables import REQUIRED_COLUMNS
 
 # Times without seconds, and full date-times, of which the clock time counts.
@@ -96,3 +98,23 @@ def late_flight_entries(spark: SparkSession, root: str) -> DataFrame:
     return (flights.join(entered, "flight_id").filter("entered_at > departure_time")
             .select("flight_id", "airline", "route", "departure_time", "entered_at",
                     duration_hours("departure_time", "entered_at").alias("hours_late")))
+
+
+def passenger_id_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Passenger ids that are entangled because people have several ids and ids
+    are reused: each id with its group, named by the least id in it, and the
+    numbers of ids and people there.
+
+    Rows with the same national id link their passenger ids. National ids that
+    are not 12 digits link nothing, and none is shown.
+    """
+    seen = (load(spark, root, "passengers").filter(F.col("passenger_id").isNotNull() & F.col("aadhaar_id").rlike(r"^[0-9]{12}\z"))
+            .select("passenger_id", "aadhaar_id").distinct())
+    least = stored(seen.groupBy("aadhaar_id").agg(F.min("passenger_id").alias("a")), "id_groups")
+    groups = stored(connected_components(seen.join(least, "aadhaar_id").select("a", F.col("passenger_id").alias("b"))), "id_groups")
+    # All ids of a person are in one group, so the person counts where the least of them is.
+    people = (least.groupBy("a").agg(F.count("*").alias("people")).join(groups, F.col("a") == F.col("node"))
+              .groupBy("component").agg(F.sum("people").alias("people")))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size")).filter("group_size > 1").join(people, "component")
+    return left_join_unique(groups, sizes, "component").filter("group_size > 1").select(
+        F.col("component").alias("group_id"), F.col("node").alias("passenger_id"), "group_size", "people")

@@ -15,10 +15,11 @@ SQL_DIR = Path(__file__).resolve().parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def _expand(text: str, depth: int = 0) -> str:
+def expand(text: str, depth: int = 0) -> str:
+    """``text`` with its ``{{fragment}}`` references replaced."""
     if depth > 10:
         raise ValueError("SQL fragments nest too deeply")
-    return _INCLUDE.sub(lambda m: _expand((SQL_DIR / f"_{m.group(1)}.sql").read_text().strip(),
+    return _INCLUDE.sub(lambda m: expand((SQL_DIR / f"_{m.group(1)}.sql").read_text().strip(),
                                           depth + 1), text)
 
 
@@ -28,5 +29,5 @@ def names() -> list[str]:
 
 def load(name: str, salt: str = "") -> str:
     """The full SQL of query ``name`` with fragments expanded and the salt filled in."""
-    text = _expand((SQL_DIR / f"{name}.sql").read_text())
+    text = expand((SQL_DIR / f"{name}.sql").read_text())
     return text.replace("${salt}", salt.replace("'", "''"))

@@ -9,6 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from aerolith.session import run_dir
+
 
 def layer_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
@@ -77,3 +79,16 @@ def read_audit_csv(spark: SparkSession, path: str) -> DataFrame:
 def publish_bundle(tables: Mapping[str, DataFrame], root: str, fmt: str = "parquet") -> None:
     """Publish a named bundle of tables (one dataset per table) under ``root``."""
     write_layer(tables, root, fmt)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes the rows to a new folder under the shared one and reads them back.
+
+    This cuts the lineage, so a lost executor costs one step, and it gives
+    the planner the table's true size. A checkpoint keeps the estimated one,
+    which grows with every join until planning a loop takes longer than
+    running it.
+    """
+    where = run_dir(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(where)
+    return df.sparkSession.read.parquet(where)

@@ -11,6 +11,7 @@ from aerolith.functions.temporal import CLOCK_FORMATS, parse_clock
 from aerolith.jobs import reviews
 from aerolith.operators.dedupe import later_with_first
 from aerolith.operators.overlaps import count_overlaps
+from aerolith.operators.peaks import busiest_hour
 
 PASSENGER = "passenger_id string, first_name string, last_name string, aadhaar_id string, email string, phone string"
 
@@ -69,3 +70,30 @@ def test_times_are_read_by_the_first_fitting_format(spark):
 
 def test_default_formats_recover_nothing(spark):
     assert reviews.recovered_flight_durations(spark, f"{DATA_DIR}/odd", CLOCK_FORMATS).count() == 0
+
+
+def test_tangled_ids_are_grouped_through_others(spark, tmp_path):
+    n = lambda i: f"{i:012d}"
+    rows = [("B", n(1)), ("C", n(1)), ("C", n(2)), ("a", n(2)), ("a", n(2)), ("D", n(3)), ("D", n(4)), ("E", "12345"), ("F", "12345"),
+            ("G", None), (None, n(3)), ("H", n(5)), ("H ", n(5)), ("I", n(6) + "\n"), ("J", n(6) + "\n")]
+    table = spark.createDataFrame([(i, "x", "y", person, "e", "1") for i, person in rows], PASSENGER)
+    table.write.parquet(f"{tmp_path}/passengers.parquet")
+    got = reviews.passenger_id_groups(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [
+        ("B", "B", 3, 2), ("B", "C", 3, 2), ("B", "a", 3, 2), ("H", "H", 2, 1), ("H", "H ", 2, 1)]
+
+
+def test_busiest_hours_match_trying_every_start(spark):
+    """Events lie close to midnight, at equal moments and exactly an hour apart."""
+    pick, start, rows = random.Random(8), datetime(2026, 5, 1, 22), []
+    for _ in range(600):
+        at = start + timedelta(days=pick.randrange(3), minutes=10 * pick.randrange(24), microseconds=pick.choice([0, 0, -1]))
+        rows.append((pick.choice("xxy"), at, *pick.choice([(1, 0), (0, 1)])))
+    rows.append(("z", start, 0, 1))
+    df = spark.createDataFrame(rows, "city string, at timestamp_ntz, dep int, arr int")
+    got = {r["city"]: tuple(r)[1:] for r in busiest_hour(df, "city", "at", ["dep", "arr"]).collect()}
+    for city in "xyz":
+        own = [r for r in rows if r[0] == city]
+        spans = {t: [e for e in own if t <= e[1] < t + timedelta(hours=1)] for _, t, _, _ in own}
+        best = min(spans, key=lambda t: (-len(spans[t]), t))
+        assert got[city] == (best, sum(e[2] for e in spans[best]), sum(e[3] for e in spans[best]))
