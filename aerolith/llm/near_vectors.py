@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.graph import connected_components, local_components
+from aerolith.llm.graph import local_components
+from aerolith.operators.components import connected_components
 from aerolith.session import run_dir
 
 SAMPLE = 20_000
