@@ -24,7 +24,7 @@ from aerolith.session import run_dir
 
 ANCHOR_BYTES = 40
 CHUNK_BYTES = 1 << 18
-SHARD_STRETCHES = 6_000
+SHARD_STRETCHES = 2_500
 STRETCH = "row long, low long, high long, anchor long, content long, digest string"
 
 
