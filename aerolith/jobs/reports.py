@@ -7,7 +7,7 @@ group-booking account is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.numeric import money_part, money_parts, money_total, money_sum, round_half_even
@@ -191,13 +191,20 @@ def airport_peak_hours(spark: SparkSession, root: str) -> DataFrame:
 CUBE = ["airline", "source", "destination"]
 
 
+def _first_of(level: list[str], others: list[str]) -> Column:
+    """Whether a row is the first of its passenger in its group of a level."""
+    return F.row_number().over(Window.partitionBy("passenger_id", *level).orderBy(*others)) == 1
+
+
 def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's measures at every level of airline, source and
     destination. ``level`` names the columns a row splits by; the others are
     null in it, and so are missing values, which form groups of their own.
 
-    Facts are first combined per route, airline and passenger, so the eight
-    levels are built from these totals and not from single bookings. Without
+    Facts are first combined per route, airline and passenger. Of a passenger's
+    rows, one in each group of a level is marked as the first, so that passengers
+    are counted by adding marks up. Everything is then combined per route and
+    airline, and only these few rows are repeated for the eight levels. Without
     flights and bookings there are no rows.
     """
     flights = med.gold_dim_flight(spark, root).groupBy(*CUBE).agg(
@@ -208,13 +215,27 @@ def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
                 .groupBy(*CUBE, "passenger_id")
                 .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("status") == "CANCELLED").alias("_cancelled"),
                      money_parts()))
+    # Levels are numbered as grouping_id does: a bit is set for each column that the level lacks.
+    number = lambda level: sum(4 >> i for i, c in enumerate(CUBE) if c not in level)
+    known = F.col("passenger_id").isNotNull()
+    marked = bookings.repartition("passenger_id").withColumn("_first_0", known).withColumn("_first_7", known & _first_of([], CUBE))
+    for turn in range(3):
+        # Levels that begin another one share its sort.
+        columns = CUBE[turn:] + CUBE[:turn]
+        for n in (1, 2):
+            marked = marked.withColumn(f"_first_{number(columns[:n])}", known & _first_of(columns[:n], columns[n:]))
+    routes = marked.groupBy(*CUBE).agg(
+        F.sum("bookings").alias("bookings"), F.sum("_cancelled").alias("_cancelled"), money_parts(),
+        *[F.count_if(F.col(f"_first_{g}")).alias(f"_passengers_{g}") for g in range(8)])
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
-    cube = (flights.unionByName(bookings, allowMissingColumns=True).cube(*CUBE)
+    cube = (flights.unionByName(routes, allowMissingColumns=True).cube(*CUBE)
             .agg(*[F.grouping(c).alias(f"_no_{c}") for c in CUBE], total("flights").alias("flights"),
                  (F.sum("_hours") / F.nullif(F.sum("_timed"), F.lit(0))).alias("avg_duration_hours"),
-                 total("bookings").alias("bookings"), F.count_distinct("passenger_id").alias("passengers"),
+                 total("bookings").alias("bookings"), F.grouping_id().alias("_level"),
+                 F.array(*[total(f"_passengers_{g}") for g in range(8)]).alias("_passengers"),
                  (100 * F.sum("_cancelled") / F.nullif(F.sum("bookings"), F.lit(0))).alias("cancellation_rate_pct"),
-                 money_parts()))
+                 money_parts())
+            .withColumn("passengers", F.get("_passengers", F.col("_level").cast("int"))))
     level = F.concat_ws(",", *[F.when(F.col(f"_no_{c}") == 0, c) for c in CUBE])
     out = cube.select(level.alias("level"), *CUBE, "flights", "avg_duration_hours", "bookings", "passengers",
                       "cancellation_rate_pct", money_total().alias("revenue"))

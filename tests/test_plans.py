@@ -40,3 +40,10 @@ def test_windows_are_partitioned(spark):
     assert "Window" in plan and "SinglePartition" not in plan
     whole = flights.withColumn("n", F.row_number().over(Window.orderBy("_ord")))
     assert "SinglePartition" in _plan(whole)  # what the check looks for
+
+
+def test_cube_repeats_only_combined_rows(spark):
+    """Rows are repeated for the eight levels after passengers are counted."""
+    plan = reports.dashboard_cube(spark, f"{DATA_DIR}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    repeated = [line for line in plan.splitlines() if "Expand [" in line]
+    assert repeated and not any("passenger_id" in line for line in repeated)
