@@ -21,6 +21,9 @@ def _write_one(df: DataFrame, path: str, fmt: str) -> None:
     if fmt == "csv":
         writer = (writer.option("header", True).option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    elif fmt == "parquet":
+        # Layers are copies of whole tables: zstd takes much less room than the default.
+        writer = writer.option("compression", "zstd")
     writer.format(fmt).save(path)
 
 
