@@ -209,7 +209,7 @@ def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
     """
     flights = med.gold_dim_flight(spark, root).groupBy(*CUBE).agg(
         F.count(F.lit(1)).alias("flights"), F.count("calculated_duration_hours").alias("_timed"),
-        F.sum("calculated_duration_hours").alias("_hours"))
+        F.sum(F.col("calculated_duration_hours").cast("decimal(18,6)")).alias("_hours"))  # exact in any order
     paid = booking_revenue(med.gold_fact_payments(spark, root))
     bookings = (med.gold_fact_bookings(spark, root).join(paid, "booking_id", "left")
                 .groupBy(*CUBE, "passenger_id")
@@ -230,7 +230,7 @@ def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     cube = (flights.unionByName(routes, allowMissingColumns=True).cube(*CUBE)
             .agg(*[F.grouping(c).alias(f"_no_{c}") for c in CUBE], total("flights").alias("flights"),
-                 (F.sum("_hours") / F.nullif(F.sum("_timed"), F.lit(0))).alias("avg_duration_hours"),
+                 (F.sum("_hours").cast("double") / F.nullif(F.sum("_timed"), F.lit(0))).alias("avg_duration_hours"),
                  total("bookings").alias("bookings"), F.grouping_id().alias("_level"),
                  F.array(*[total(f"_passengers_{g}") for g in range(8)]).alias("_passengers"),
                  (100 * F.sum("_cancelled") / F.nullif(F.sum("bookings"), F.lit(0))).alias("cancellation_rate_pct"),

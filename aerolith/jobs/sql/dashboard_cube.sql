@@ -1,7 +1,7 @@
 WITH {{gold}},
 paid AS (SELECT booking_id, sum(CAST(amount AS DECIMAL(38,6))) AS amount FROM gfp WHERE is_valid_payment AND booking_id IS NOT NULL GROUP BY booking_id),
 f AS (
-  SELECT grouping(airline, source, destination) AS g, airline, source, destination, count(*) AS flights, avg(calculated_duration_hours) AS hours
+  SELECT grouping(airline, source, destination) AS g, airline, source, destination, count(*) AS flights, CAST(sum(CAST(calculated_duration_hours AS DECIMAL(18,6))) AS DOUBLE) / nullif(count(calculated_duration_hours), 0) AS hours
   FROM gdf GROUP BY CUBE (airline, source, destination)),
 b AS (
   SELECT grouping(airline, source, destination) AS g, airline, source, destination, count(*) AS bookings, count(DISTINCT passenger_id) AS passengers,
