@@ -55,6 +55,30 @@ def test_exposure_matches_brute_force(spark):
     assert got == expected
 
 
+def test_unrelated_cells_and_values_are_left_out_before_the_search(spark, monkeypatch):
+    from aerolith.operators import exposure
+
+    # Made-up cells and personal values for the test, with characters beyond the basic plane.
+    raw = ["+99-71234", "abcde", "P7654321", "m@example.com", "😀smile", "Zoë Ünal", "12345678"] + [
+        f"person{i}@nowhere.example" for i in range(500)]
+    exposed = ["call +99-71234", "xabcdex", "😀😀smile", "by Zoë Ünal.", "012345678"]
+    safe = [f"{i:016x}" for i in range(1_000_000, 1_003_000)] + ["", "abcd", "+99-7123", "Zoë", "1234567", None]
+    cells = spark.createDataFrame(
+        [("t", "a", v, 2) for v in exposed] + [("t", "b", v, 1) for v in safe] + [("t", "a", None, 4)],
+        "output_table string, column_name string, value string, cells long")
+    searched, search = [], exposure.exposing_values
+
+    def counted(cells, raw_values, *args):
+        searched.append((cells.count(), raw_values.count()))
+        return search(cells, raw_values, *args)
+
+    monkeypatch.setattr(exposure, "exposing_values", counted)
+    values = spark.createDataFrame([(r,) for r in raw + [None]], "raw string")
+    got = exposure.exposure_counts(cells, values).collect()
+    assert sorted(map(tuple, got)) == [("t", "a", 10), ("t", "b", 0)]
+    assert all(len(exposed) <= c < 50 and r < 50 for c, r in searched)
+
+
 def test_exposure_report_on_tables(spark):
     import ahocorasick
 
