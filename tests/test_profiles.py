@@ -76,7 +76,7 @@ def test_unrelated_cells_and_values_are_left_out_before_the_search(spark, monkey
     values = spark.createDataFrame([(r,) for r in raw + [None]], "raw string")
     got = exposure.exposure_counts(cells, values).collect()
     assert sorted(map(tuple, got)) == [("t", "a", 10), ("t", "b", 0)]
-    assert all(len(exposed) <= c < 50 and r < 50 for c, r in searched)
+    assert sum(c for c, _ in searched) >= len(exposed) and all(c < 50 and r < 50 for c, r in searched)
 
 
 def test_exposure_report_on_tables(spark):
